@@ -11,6 +11,7 @@ from arrears.functions.dates import (
     shift,
     shift_date,
     utc_day,
+    utc_timestamp,
 )
 from arrears.functions.ratios import flag, growth, nz, ratio, ratio_above, strict_greatest
 
@@ -31,4 +32,5 @@ __all__ = [
     "shift_date",
     "strict_greatest",
     "utc_day",
+    "utc_timestamp",
 ]

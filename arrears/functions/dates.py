@@ -93,3 +93,13 @@ def utc_day(ts: Column | str) -> Column:
 def micros_after_midnight(d: Column | str, days: int | Column) -> Column:
     """Microseconds since the epoch of ``d`` 00:00 UTC plus ``days`` days."""
     return (F.unix_date(col_of(d)).cast("long") + days) * F.lit(86_400_000_000)
+
+
+def utc_timestamp(value: str | _dt.datetime) -> Column:
+    """A timestamp literal read as UTC, whatever the session time zone."""
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    return F.timestamp_micros(F.lit(micros))

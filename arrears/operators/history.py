@@ -27,9 +27,25 @@ from arrears.sources.schemas import MONTHLY_COLUMNS
 
 HELPERS = ["_idx", "_src", "_g", "_prev_marker"]
 
+# When the archive holds different rows for one customer and month, the row
+# with the largest exposure wins (then amount paid, loan age, record balance).
+PREFERENCE = ("d1_d4", "d123_d126", "d9", "d155")
+
+
+def _preference() -> list:
+    return [F.col(c).desc_nulls_last() for c in PREFERENCE]
+
 
 def _by_customer() -> Window:
-    return Window.partitionBy("customer_id").orderBy("_idx", "_src")
+    return Window.partitionBy("customer_id").orderBy("_idx", "_src", *_preference())
+
+
+def one_row_per_key(stored: DataFrame) -> DataFrame:
+    """Stored monthly rows with a customer id, one per customer and month
+    (exact repeats collapse; conflicting rows follow PREFERENCE)."""
+    w = Window.partitionBy("customer_id", "snapshot_date").orderBy(*_preference())
+    return (stored.where(F.col("customer_id").isNotNull())
+            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n"))
 
 
 def merge_history(computed: DataFrame, archive: DataFrame) -> DataFrame:
@@ -39,8 +55,8 @@ def merge_history(computed: DataFrame, archive: DataFrame) -> DataFrame:
             .unionByName(archive.select(*MONTHLY_COLUMNS).withColumn("_src", F.lit(1)))
             .withColumn("_idx", month_index("snapshot_date")))
     w = _by_customer()
-    # A computed row sorts before an archived row of the same month, and exact
-    # archive repeats sort together: keep the first row of each month.
+    # A computed row sorts before an archived row of the same month, and
+    # archived rows of one month sort by PREFERENCE: keep the first row.
     rows = rows.withColumn("_dup", F.lag("_idx").over(w) == F.col("_idx"))
     rows = rows.where(F.col("_dup").isNull() | ~F.col("_dup")).drop("_dup")
 

@@ -20,7 +20,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.functions import as_date, ratio, require_month_end, shift_date
+from arrears.functions import as_date, ratio, require_month_end, shift_date, utc_timestamp
 from arrears.operators import history as hist
 from arrears.operators import horizon as hz
 from arrears.operators import monthly as mo
@@ -192,7 +192,7 @@ def merge_monthly_history(spark, data_dir, out: str | None = None) -> DataFrame:
     every month with records, and return the stored history."""
     path = _store(spark, out, "monthly_history")
     archive = dft.archive(spark, data_dir)
-    write_partitioned(archive.where(F.col("customer_id").isNotNull()).dropDuplicates(), path)
+    write_partitioned(hist.one_row_per_key(archive), path)
     h = history_between(dft.loans(spark, data_dir), archive)
     upsert_history(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS), path, out)
     return read_store(spark, path, MONTHLY_SCHEMA)
@@ -212,7 +212,7 @@ def replace_snapshot_job(spark, data_dir, as_of=dft.AS_OF, out: str | None = Non
 
 def features_as_known_at(spark, data_dir, as_of=dft.AS_OF, known_at=dft.KNOWN_AT) -> DataFrame:
     """Monthly rows of D from the records loaded by ``known_at`` only."""
-    raw = dft.loans(spark, data_dir).where(F.col("loaded_at") <= F.lit(known_at).cast("timestamp"))
+    raw = dft.loans(spark, data_dir).where(F.col("loaded_at") <= utc_timestamp(known_at))
     return monthly_rows(raw, dft.archive(spark, data_dir), as_of)
 
 
@@ -225,7 +225,7 @@ def load_order_replay(spark, data_dir, order=dft.REPLAY_ORDER, out: str | None =
     path = _store(spark, out, "replay")
     raw = dft.loans(spark, data_dir)
     archive = dft.archive(spark, data_dir)
-    write_partitioned(archive.where(F.col("customer_id").isNotNull()).dropDuplicates(), path)
+    write_partitioned(hist.one_row_per_key(archive), path)
     for as_of in order:
         as_of = require_month_end(as_of)
         base = mo.monthly_base(active_between(raw, as_of, as_of)).drop("d149", "d150")
