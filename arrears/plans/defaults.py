@@ -8,6 +8,7 @@ write under ``output_root(spark)`` unless given a folder.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,15 @@ KNOWN_AT = _dt.datetime(2019, 7, 10, 0, 0, 0)
 REPLAY_ORDER = (_dt.date(2019, 2, 28), _dt.date(2019, 1, 31), _dt.date(2019, 3, 31), _dt.date(2019, 2, 28))
 
 
-def output_root(spark: SparkSession) -> str:
-    """Folder of the stored tables: ``arrears`` under the session's warehouse."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/arrears"
+def output_root(spark: SparkSession, data_dir: str | None = None) -> str:
+    """Folder of the stored tables: ``arrears`` under the session's warehouse,
+    one sub-folder per input folder so that different inputs never share a
+    stored table."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/arrears"
+    if data_dir is None:
+        return root
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{root}/{tag}"
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ def horizon_history(raw: DataFrame, archive: DataFrame, as_of, months: int) -> D
     return history_between(raw, archive, shift_date(as_of, 1 - int(months)), as_of)
 
 
-def _store(spark: SparkSession, out: str | None, name: str) -> str:
-    return f"{(out or dft.output_root(spark)).rstrip('/')}/{name}"
+def _store(spark: SparkSession, out: str | None, name: str, data_dir: str | None = None) -> str:
+    return f"{(out or dft.output_root(spark, data_dir)).rstrip('/')}/{name}"
 
 
 def _checkpointed(df: DataFrame, spark: SparkSession, out: str | None) -> DataFrame:
@@ -162,7 +162,7 @@ def monthly_features(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -
     """Compute the monthly table for D, replace D in the stored monthly
     table and return the stored rows of D."""
     as_of = require_month_end(as_of)
-    path = _store(spark, out, "monthly")
+    path = _store(spark, out, "monthly", data_dir)
     rows = monthly_rows(dft.loans(spark, data_dir), dft.archive(spark, data_dir), as_of)
     replace_snapshot(rows, path, as_of)
     return read_month(spark, path, as_of, MONTHLY_SCHEMA)
@@ -190,11 +190,11 @@ def upsert_history(computed: DataFrame, path: str, out: str | None = None) -> li
 def merge_monthly_history(spark, data_dir, out: str | None = None) -> DataFrame:
     """Seed the stored history with the archive, upsert the monthly rows of
     every month with records, and return the stored history."""
-    path = _store(spark, out, "monthly_history")
+    path = _store(spark, out, "monthly_history", data_dir)
     archive = dft.archive(spark, data_dir)
     write_partitioned(hist.one_row_per_key(archive), path)
     h = history_between(dft.loans(spark, data_dir), archive)
-    upsert_history(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS), path, out)
+    upsert_history(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS), path, out or dft.output_root(spark, data_dir))
     return read_store(spark, path, MONTHLY_SCHEMA)
 
 
@@ -202,7 +202,7 @@ def replace_snapshot_job(spark, data_dir, as_of=dft.AS_OF, out: str | None = Non
     """Seed a stored table with the archive as it is, replace month D with
     the monthly rows of D, and return the whole stored table."""
     as_of = require_month_end(as_of)
-    path = _store(spark, out, "replace_demo")
+    path = _store(spark, out, "replace_demo", data_dir)
     archive = dft.archive(spark, data_dir)
     write_partitioned(archive, path)
     rows = monthly_rows(dft.loans(spark, data_dir), archive, as_of)
@@ -222,7 +222,7 @@ def load_order_replay(spark, data_dir, order=dft.REPLAY_ORDER, out: str | None =
 
     Kept for reconciling tables built by the legacy load order; the
     order-independent build is ``merge_monthly_history``."""
-    path = _store(spark, out, "replay")
+    path = _store(spark, out, "replay", data_dir)
     raw = dft.loans(spark, data_dir)
     archive = dft.archive(spark, data_dir)
     write_partitioned(hist.one_row_per_key(archive), path)
@@ -307,7 +307,7 @@ def publish_features(spark, data_dir, months: int, as_of=dft.AS_OF, out: str | N
     return the stored rows of D."""
     as_of = require_month_end(as_of)
     table = hz.publish_horizon(_window_job(spark, data_dir, as_of, months, hz.horizon_features), months)
-    path = _store(spark, out, f"features_{int(months)}m")
+    path = _store(spark, out, f"features_{int(months)}m", data_dir)
     replace_snapshot(table, path, as_of)
     schema = table.schema
     return read_month(spark, path, as_of, schema)
@@ -351,6 +351,7 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -> Da
     scan and one aggregation, and a lost executor never re-reads the input."""
     as_of = require_month_end(as_of)
     raw, archive = dft.loans(spark, data_dir), dft.archive(spark, data_dir)
+    out = out or dft.output_root(spark, data_dir)
     h = _checkpointed(horizon_history(raw, archive, as_of, 12), spark, out)
     monthly = h.where((F.col("_src") == 0) & (F.col("snapshot_date") == F.lit(as_of))).select(*MONTHLY_COLUMNS)
     replace_snapshot(monthly, _store(spark, out, "monthly"), as_of)
