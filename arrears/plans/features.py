@@ -41,18 +41,20 @@ from arrears.sources.store import checkpoint_base, partition_path, path_exists
 
 # ---------------------------------------------------------------- building blocks
 
-def active_between(raw: DataFrame, start, end) -> DataFrame:
-    """Active clean records dated in [start, end]."""
-    return mo.active_loans(clean_records(in_range(raw, start, end)))
+def active_between(raw: DataFrame, start, end, cleaned: bool = False) -> DataFrame:
+    """Active clean records dated in [start, end]. ``cleaned`` marks input
+    that is already clean (read from the ingested store)."""
+    rows = in_range(raw, start, end)
+    return mo.active_loans(rows if cleaned else clean_records(rows))
 
 
-def history_between(raw: DataFrame, archive: DataFrame, start=None, end=None) -> DataFrame:
+def history_between(raw: DataFrame, archive: DataFrame, start=None, end=None, cleaned: bool = False) -> DataFrame:
     """History rows dated in [start, end] with helper columns.
 
     Reads one month more than asked (the month before ``start``), so that
     the first month's ratios and growth see their previous month."""
     lo = shift_date(start, -1) if start is not None else None
-    computed = mo.monthly_base(active_between(raw, lo, end))
+    computed = mo.monthly_base(active_between(raw, lo, end, cleaned))
     stored = in_range(archive, lo, end).where(F.col("customer_id").isNotNull())
     h = hist.merge_history(computed, stored)
     if start is not None:
