@@ -42,71 +42,82 @@ def month_number(d: _dt.date) -> int:
     return d.year * 12 + d.month
 
 
-def window_aggregates(as_of: _dt.date, months: int) -> dict[str, Column]:
-    """The 33 window features for horizon ``months`` at ``as_of`` as aggregate
-    expressions over history rows (rows outside the window are ignored)."""
-    m = month_number(as_of)
-    t = int(months)
-    inwin = (F.col("_idx") > m - t) & (F.col("_idx") <= m)
+def feature_expressions(agg, t: int, m: Column, streak: Column) -> dict[str, Column]:
+    """The 33 window features (plus the plain growth mean) for horizon ``t``.
 
-    def w(c: Column | str) -> Column:
-        return F.when(inwin, F.col(c) if isinstance(c, str) else c)
+    ``agg(fn, column)`` applies an aggregate function to a column restricted
+    to the window (a conditional aggregate, or an aggregate over a range
+    frame); ``m`` is the as-of month index and ``streak`` the paydown-streak
+    expression of that form."""
+    tt = F.lit(float(t))
 
     def mean(c: str) -> Column:
-        return F.sum(w(c)).cast("double") / F.lit(float(t))
+        return agg(F.sum, F.col(c)).cast("double") / tt
 
     def share(pred: Column) -> Column:
-        return F.sum(w(F.when(pred, 1).otherwise(0))).cast("double") / F.lit(float(t))
-
-    marker = F.col("d149") >= 1
-    markers = F.count(F.when(inwin & marker, F.lit(1)))
-    # Longest run of month-ends without a marker among the T ending at D: the
-    # largest distance between neighbouring markers (with sentinels at D - T
-    # and D + 1) minus one.
-    start = F.lit(m - t)
-    gap_before = F.max(F.when(inwin & marker,
-                              F.col("_idx") - F.greatest(F.coalesce("_prev_marker", start), start) - 1))
-    last_marker = F.max(F.when(inwin & marker, F.col("_idx")))
-    streak = F.greatest(F.coalesce(gap_before, F.lit(-1)), F.lit(m) - F.coalesce(last_marker, start))
+        return agg(F.sum, F.when(pred, 1).otherwise(0)).cast("double") / tt
 
+    markers = agg(F.count, F.when(F.col("d149") >= 1, F.lit(1)))
+    growth_sum = agg(F.sum, F.col("_g"))
     return {
         "exposure_mean": mean("d1_d4"),
-        "exposure_max": F.max(w("d1_d4")),
-        "ltv_growth": F.sum(w("_g")) * (markers + 2) / F.lit(float(t)),
-        "paid_to_limit_min": F.min(w("d156")),
-        "paid_to_limit_max": F.max(w("d156")),
+        "exposure_max": agg(F.max, F.col("d1_d4")),
+        "ltv_growth": growth_sum * (markers + 2) / tt,
+        "paid_to_limit_min": agg(F.min, F.col("d156")),
+        "paid_to_limit_max": agg(F.max, F.col("d156")),
         "paid_to_limit_mean": mean("d156"),
-        "dpd_worst_max": F.max(w("d148")),
-        "dpd_worst_min": F.min(w("d148")),
-        "months_dpd_gt0": F.sum(w("d43_d46")),
-        "months_dpd_gt10": F.sum(w("d63")),
-        "months_dpd_gt30": F.sum(w("d64")),
-        "months_dpd_gt60": F.sum(w("d65")),
-        "months_dpd_gt90": F.sum(w("d66")),
-        "months_dpd_1_10": F.sum(w("d67_d70")),
-        "months_dpd_11_30": F.sum(w("d71_d74")),
-        "months_dpd_31_60": F.sum(w("d75_d78")),
-        "months_dpd_61_90": F.sum(w("d79_d82")),
-        "grade_worst": F.max(w("d158")),
-        "pre_grade_worst": F.max(w("d87_d90")),
-        "months_grade_bad": F.sum(w("d91_d94")),
-        "months_pre_grade_bad": F.sum(w("d95_d98")),
+        "dpd_worst_max": agg(F.max, F.col("d148")),
+        "dpd_worst_min": agg(F.min, F.col("d148")),
+        "months_dpd_gt0": agg(F.sum, F.col("d43_d46")),
+        "months_dpd_gt10": agg(F.sum, F.col("d63")),
+        "months_dpd_gt30": agg(F.sum, F.col("d64")),
+        "months_dpd_gt60": agg(F.sum, F.col("d65")),
+        "months_dpd_gt90": agg(F.sum, F.col("d66")),
+        "months_dpd_1_10": agg(F.sum, F.col("d67_d70")),
+        "months_dpd_11_30": agg(F.sum, F.col("d71_d74")),
+        "months_dpd_31_60": agg(F.sum, F.col("d75_d78")),
+        "months_dpd_61_90": agg(F.sum, F.col("d79_d82")),
+        "grade_worst": agg(F.max, F.col("d158")),
+        "pre_grade_worst": agg(F.max, F.col("d87_d90")),
+        "months_grade_bad": agg(F.sum, F.col("d91_d94")),
+        "months_pre_grade_bad": agg(F.sum, F.col("d95_d98")),
         "paydown_streak": streak,
         "paid_to_balance_mean": mean("d159"),
         "overpaid_share": share(F.col("d159") > 1),
         "paid_share": share(F.col("d123_d126") > 0),
         "utilization_mean": mean("d127"),
-        "utilization_max": F.max(w("d127")),
-        "utilization_min": F.min(w("d127")),
+        "utilization_max": agg(F.max, F.col("d127")),
+        "utilization_min": agg(F.min, F.col("d127")),
         "util_gt80_share": mean("d140_d143"),
         "util_gt100_share": mean("d144_d147"),
-        "ltv_max": F.max(w("ltv_ratio")),
-        "ltv_min": F.min(w("ltv_ratio")),
+        "ltv_max": agg(F.max, F.col("ltv_ratio")),
+        "ltv_min": agg(F.min, F.col("ltv_ratio")),
         "ltv_mean": mean("ltv_ratio"),
-        "ltv_growth_mean": F.sum(w("_g")) / F.lit(float(t)),
+        "ltv_growth_mean": growth_sum / tt,
     }
 
 
+def window_aggregates(as_of: _dt.date, months: int) -> dict[str, Column]:
+    """The window features for horizon ``months`` at ``as_of`` as aggregate
+    expressions over history rows (rows outside the window are ignored)."""
+    m = month_number(as_of)
+    t = int(months)
+    inwin = (F.col("_idx") > m - t) & (F.col("_idx") <= m)
+
+    def agg(fn, c: Column) -> Column:
+        return fn(F.when(inwin, c))
+
+    marker = inwin & (F.col("d149") >= 1)
+    # Longest run of month-ends without a marker among the T ending at D: the
+    # largest distance between neighbouring markers (with sentinels at D - T
+    # and D + 1) minus one.
+    start = F.lit(m - t)
+    gap_before = F.max(F.when(marker, F.col("_idx") - F.greatest(F.coalesce("_prev_marker", start), start) - 1))
+    last_marker = F.max(F.when(marker, F.col("_idx")))
+    streak = F.greatest(F.coalesce(gap_before, F.lit(-1)), F.lit(m) - F.coalesce(last_marker, start))
+    return feature_expressions(agg, t, F.lit(m), streak)
+
+
 def _bounded(history: DataFrame, as_of: _dt.date, longest: int) -> DataFrame:
     m = month_number(as_of)
     return history.where((F.col("_idx") > m - longest) & (F.col("_idx") <= m))

@@ -367,7 +367,8 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -> Da
     return spark.createDataFrame(counts, "table_name string, snapshot_date date, row_count bigint")
 
 
-def backfill(spark, data_dir, start, end, horizons=(3, 6, 9, 12)) -> DataFrame:
+def backfill(spark, data_dir, start=_dt.date(2019, 1, 31), end=_dt.date(2019, 12, 31),
+             horizons=(3, 6, 9, 12)) -> DataFrame:
     """All horizons for every month-end in [start, end] at once.
 
     Instead of one batch per month, each history row is aggregated into the
