@@ -7,7 +7,7 @@ from arrears.plans import defaults as dft
 from arrears.plans.features_sql import CLEAN, _history_ctes, monthly_at
 
 N = dft.LATE_DAYS
-LATE = "loaded_at > CAST({d} AS TIMESTAMP) + INTERVAL {n} DAY"
+LATE = "epoch_us(loaded_at) > (epoch(CAST({d} AS TIMESTAMP)) + {n} * 86400) * 1000000"
 BAND = ("CASE WHEN {m} IS NULL THEN 'unknown' WHEN {m} = 0 THEN 'current' WHEN {m} <= 10 THEN '1_10' "
         "WHEN {m} <= 30 THEN '11_30' WHEN {m} <= 60 THEN '31_60' WHEN {m} <= 90 THEN '61_90' ELSE 'over_90' END")
 ALL_CLEAN = "WITH" + CLEAN.format(extra="")
@@ -42,7 +42,8 @@ FROM loan_snapshots GROUP BY record_id HAVING count(*) > 1
 
 LATE_ROWS_SQL = ALL_CLEAN + f"""
 SELECT record_id, customer_id, snapshot_date, loaded_at,
-    CAST(date_diff('day', snapshot_date, CAST(loaded_at AS DATE)) AS INTEGER) AS days_late
+    CAST(floor(epoch_us(loaded_at) / 86400000000) - epoch(CAST(snapshot_date AS TIMESTAMP)) / 86400 AS INTEGER)
+        AS days_late
 FROM clean WHERE {LATE.format(d='snapshot_date', n=N)}
 """
 

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "arrears") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "arrears",
+                  **conf: str) -> SparkSession:
+    """``conf`` adds settings, e.g. ``**{"spark.sql.warehouse.dir": path}``."""
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    for key, value in conf.items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
