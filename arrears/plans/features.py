@@ -26,6 +26,7 @@ from arrears.operators import horizon as hz
 from arrears.operators import monthly as mo
 from arrears.plans import defaults as dft
 from arrears.sources import (
+    LOAN_SCHEMA,
     MONTHLY_COLUMNS,
     MONTHLY_SCHEMA,
     clean_records,
@@ -69,9 +70,17 @@ def monthly_rows(raw: DataFrame, archive: DataFrame, as_of) -> DataFrame:
     return h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS)
 
 
-def horizon_history(raw: DataFrame, archive: DataFrame, as_of, months: int) -> DataFrame:
+def horizon_history(raw: DataFrame, archive: DataFrame, as_of, months: int, cleaned: bool = False) -> DataFrame:
     as_of = require_month_end(as_of)
-    return history_between(raw, archive, shift_date(as_of, 1 - int(months)), as_of)
+    return history_between(raw, archive, shift_date(as_of, 1 - int(months)), as_of, cleaned)
+
+
+def records(spark: SparkSession, data_dir: str, clean_path: str | None = None) -> tuple[DataFrame, bool]:
+    """The loan records to build from: the ingested clean store when given
+    (partitioned by month, already deduplicated), else the raw table."""
+    if clean_path:
+        return read_store(spark, clean_path, LOAN_SCHEMA), True
+    return dft.loans(spark, data_dir), False
 
 
 def _store(spark: SparkSession, out: str | None, name: str, data_dir: str | None = None) -> str:
@@ -333,10 +342,11 @@ def features_12m(spark, data_dir, as_of=dft.AS_OF, out=None):
 
 # ---------------------------------------------------------------- the batch
 
-def all_horizons(spark, data_dir, as_of=dft.AS_OF) -> DataFrame:
+def all_horizons(spark, data_dir, as_of=dft.AS_OF, clean_path: str | None = None) -> DataFrame:
     """Every horizon's 132 published features for D, one row per customer,
     from one scan of 13 months and one aggregation."""
-    h = horizon_history(dft.loans(spark, data_dir), dft.archive(spark, data_dir), as_of, 12)
+    raw, cleaned = records(spark, data_dir, clean_path)
+    h = horizon_history(raw, dft.archive(spark, data_dir), as_of, 12, cleaned)
     return hz.all_horizons(h, as_of)
 
 
@@ -344,7 +354,8 @@ TABLES = (("monthly", "monthly", None), ("3m", "features_3m", 3), ("6m", "featur
           ("9m", "features_9m", 9), ("12m", "features_12m", 12))
 
 
-def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -> DataFrame:
+def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None,
+                 clean_path: str | None = None) -> DataFrame:
     """The whole batch for D: the monthly table and the four horizon tables,
     each replacing D in its stored table. Returns the rows written per table.
 
@@ -352,9 +363,10 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -> Da
     materialised once in the checkpoint folder, so the five writes share one
     scan and one aggregation, and a lost executor never re-reads the input."""
     as_of = require_month_end(as_of)
-    raw, archive = dft.loans(spark, data_dir), dft.archive(spark, data_dir)
+    raw, cleaned = records(spark, data_dir, clean_path)
+    archive = dft.archive(spark, data_dir)
     out = out or dft.output_root(spark, data_dir)
-    h = _checkpointed(horizon_history(raw, archive, as_of, 12), spark, out)
+    h = _checkpointed(horizon_history(raw, archive, as_of, 12, cleaned), spark, out)
     monthly = h.where((F.col("_src") == 0) & (F.col("snapshot_date") == F.lit(as_of))).select(*MONTHLY_COLUMNS)
     replace_snapshot(monthly, _store(spark, out, "monthly"), as_of)
     wide = _checkpointed(hz.all_horizons(h, as_of), spark, out)
@@ -368,7 +380,7 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -> Da
 
 
 def backfill(spark, data_dir, start=_dt.date(2019, 1, 31), end=_dt.date(2019, 12, 31),
-             horizons=(3, 6, 9, 12)) -> DataFrame:
+             horizons=(3, 6, 9, 12), clean_path: str | None = None) -> DataFrame:
     """All horizons for every month-end in [start, end] at once.
 
     Instead of one batch per month, each history row is aggregated into the
@@ -377,6 +389,6 @@ def backfill(spark, data_dir, start=_dt.date(2019, 1, 31), end=_dt.date(2019, 12
     customer has a row at that date."""
     from arrears.operators.backfill import rolling_horizons
     start, end = require_month_end(start), require_month_end(end)
-    h = history_between(dft.loans(spark, data_dir), dft.archive(spark, data_dir),
-                        shift_date(start, 1 - max(horizons)), end)
+    raw, cleaned = records(spark, data_dir, clean_path)
+    h = history_between(raw, dft.archive(spark, data_dir), shift_date(start, 1 - max(horizons)), end, cleaned)
     return rolling_horizons(h, start, end, horizons)
