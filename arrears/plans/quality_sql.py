@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest, quality and portfolio jobs
+"""Oracle SQL (DuckDB dialect) for the ingest, quality and portfolio jobs
 at their default parameters (over ``loan_snapshots`` and ``feature_archive``)."""
 
 from __future__ import annotations

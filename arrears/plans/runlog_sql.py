@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run-log jobs over ``run_log``."""
+"""Oracle SQL (DuckDB dialect) for the run-log jobs over ``run_log``."""
 
 RESTART_UNFINISHED_RUNS_SQL = """
 WITH runs AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs:
+"""Oracle SQL (DuckDB dialect) for the final state of the streaming jobs:
 a stream consumed to the end equals these batch results."""
 
 from arrears.plans.features_sql import MONTHLY_COLS, _history_ctes

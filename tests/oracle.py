@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare."""
+"""Run oracle SQL in DuckDB over the same Parquet tables and compare."""
 
 import datetime as dt
 import decimal

@@ -1,4 +1,4 @@
-"""Ingest, quality and portfolio jobs against reference SQL and exact bounds."""
+"""Ingest, quality and portfolio jobs against oracle SQL and exact bounds."""
 
 import pytest
 

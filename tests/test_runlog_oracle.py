@@ -1,4 +1,4 @@
-"""Run-log jobs against reference SQL."""
+"""Run-log jobs against oracle SQL."""
 
 import pytest
 
