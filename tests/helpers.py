@@ -1,4 +1,7 @@
-"""Builders of small loan-record and history tables for tests."""
+"""Builders of small loan-record and history tables for tests.
+
+All customers, facilities and amounts built here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

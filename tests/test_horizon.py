@@ -8,7 +8,7 @@ from helpers import D, history_rows
 
 AS_OF = D(2023, 6, 30)
 
-# Customer 2 has March absent; customer 3 has only March and June; customer 4
+# Made-up history rows for the test. Customer 2 has March absent; customer 3 has only March and June; customer 4
 # has no row at the as-of date. d149 values are as stored.
 ROWS = [
     (2, D(2022, 12, 31), 100, 0.50, None),

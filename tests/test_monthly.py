@@ -10,6 +10,7 @@ AS_OF = D(2023, 6, 30)
 
 
 def hand_worked(spark):
+    """One made-up customer month with four records (invented for the test)."""
     common = dict(snapshot_date=AS_OF, customer_id=1)
     return loans(spark, [
         dict(common, facility_id=1, disburse_date=D(2023, 1, 15), loan_maturity=D(2024, 1, 15), balance=500,
