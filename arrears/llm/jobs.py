@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.llm import mixing, wavelet
+from arrears.llm import fingerprint, language, mixing, wavelet
 from arrears.llm.common import new_folder
 
 
@@ -29,3 +29,15 @@ def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, with sources weighted 5, 2, 1 in turn."""
     return mixing.mix_sources(documents(spark, data)).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def edit_fingerprints(spark: SparkSession, data: str) -> DataFrame:
+    """Fingerprints of all documents, and how like each is to an edited version of itself and to the next document."""
+    return fingerprint.compare_with_edits(documents(spark, data))
+
+
+def document_languages(spark: SparkSession, data: str) -> DataFrame:
+    """Predict every document's language with profiles learned from three quarters of the labelled documents."""
+    docs = documents(spark, data).withColumn("held_out", language.held_out("doc_id", 4, 2))
+    profiles = language.learn_profiles(docs.where("NOT held_out"))
+    return language.detect(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
