@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arrears.llm import fingerprint, language, mixing, wavelet
+from arrears.llm import decontaminate, fingerprint, language, mixing, wavelet
 from arrears.llm.common import new_folder
 
 
@@ -41,3 +42,10 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
     docs = documents(spark, data).withColumn("held_out", language.held_out("doc_id", 4, 2))
     profiles = language.learn_profiles(docs.where("NOT held_out"))
     return language.detect(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, data: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of the benchmark, and of which items."""
+    found = decontaminate.contamination(documents(spark, data), spark.read.parquet(f"{data}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
