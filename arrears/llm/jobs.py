@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import decontaminate, fingerprint, language, mixing, wavelet
+from arrears.llm import chunks, decontaminate, fingerprint, language, lines, mixing, neardup, wavelet
 from arrears.llm.common import new_folder
 
 
@@ -49,3 +49,18 @@ def benchmark_overlap(spark: SparkSession, data: str) -> DataFrame:
     found = decontaminate.contamination(documents(spark, data), spark.read.parquet(f"{data}/benchmark.parquet"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
+    """All documents without the passages that an earlier document, or an earlier part of the same one, also has."""
+    return chunks.drop_repeats(documents(spark, data)).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
+
+
+def similar_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Groups and number of links of documents that share 80% of their five-word sequences."""
+    return neardup.similar_documents(documents(spark, data))
+
+
+def repeated_lines(spark: SparkSession, data: str) -> DataFrame:
+    """All documents without runs of two or more lines that an earlier document, or an earlier part, also has."""
+    return lines.drop_repeated_lines(documents(spark, data)).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
