@@ -86,9 +86,20 @@ def drop_repeats(docs: DataFrame, average: int = 48, least: int = 96) -> DataFra
 
 
 def cut_spans(docs: DataFrame, least: int = 1) -> DataFrame:
-    """Cut the byte ranges ``_spans``, joined where they meet and of ``least`` bytes then, out of ``text``."""
+    """``docs`` with the ranges ``_spans`` cut out of ``text``, as ``cut_bytes`` does."""
+    names = [c for c in docs.columns if c != "_spans"]
+    kept = F.when(F.col("text").isNotNull(), F.col("_kept").cast("string")).alias("text")
+    return cut_bytes(docs, least).select(*[kept if c == "text" else F.col(c) for c in names],
+                                         "n_bytes", "n_removed", "n_spans")
+
+
+def cut_bytes(docs: DataFrame, least: int = 1) -> DataFrame:
+    """Cut the byte ranges ``_spans``, joined where they meet and of ``least`` bytes then, out of ``text``.
 
-    @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long")
+    Adds ``_kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """
+
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, spans):
@@ -102,9 +113,8 @@ def cut_spans(docs: DataFrame, least: int = 1) -> DataFrame:
             runs = [r for r in runs if r[1] - r[0] >= least]
             edges = [0, *(x for r in runs for x in r), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((None if text is None else kept.decode(), len(data), len(data) - len(kept), len(runs)))
-        return pd.DataFrame(rows, columns=["text", "n_bytes", "n_removed", "n_spans"])
+            rows.append((kept, len(data), len(data) - len(kept), len(runs)))
+        return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    names = [c for c in docs.columns if c != "_spans"]
     return docs.withColumn("_cut", cut("text", "_spans")).select(
-        *[F.col("_cut.text") if c == "text" else F.col(c) for c in names], "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans")
+        "*", F.col("_cut.kept").alias("_kept"), "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans").drop("_cut", "_spans")

@@ -127,8 +127,10 @@ def find_passages(index: DataFrame, items: list[tuple], length: int = 10, slop:
     """
     windows = windows_of(items, length)
     spark = index.sparkSession
-    wanted = spark.createDataFrame(pd.DataFrame({"term": sorted({t for w in windows for t in w})}, dtype="int64"),
-                                   "term long")
+    terms = pd.DataFrame({"term": sorted({t for w in windows for t in w})}, dtype="int64")
+    wanted = spark.createDataFrame(terms, "term long")
+    if len(terms) <= 500_000:  # 4 MB; more are joined by a shuffle
+        wanted = F.broadcast(wanted)
     needed = index.where("positions IS NULL").unionAll(index.where("positions IS NOT NULL").join(wanted, "term", "left_semi").select(*index.columns))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:

@@ -77,7 +77,10 @@ class PrefixHashes:
         return first << np.uint64(31) | second
 
     def span(self, start: int, stop: int) -> int:
-        return int(self.spans(np.array([start]), np.array([stop]))[0])
+        """``spans`` for one span, in plain integers."""
+        first, second = ((int(h[stop]) - int(h[start])) * int(p.down[start]) % int(PRIME)
+                         for h, p in zip(self.arrays, POWERS))
+        return first << 31 | second
 
     def common_extension(self, i: int, other: PrefixHashes, j: int) -> int:
         """Length of the longest common text that starts at ``i`` here and at ``j`` in ``other``."""
@@ -100,7 +103,9 @@ class PrefixHashes:
             hashes = np.array([whole], np.uint64)
         mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(24)
-        return f"{whole:016x}" + "".join(f"{v:010x}" for v in np.unique(mixed)[:SAMPLE].tolist())
+        mixed.sort()
+        smallest = mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])][:SAMPLE]
+        return f"{whole:016x}" + "".join(f"{v:010x}" for v in smallest.tolist())
 
 
 def likeness(a: str, b: str) -> float:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import chunks, decontaminate, fingerprint, language, lines, mixing, neardup, wavelet
+from arrears.llm import chunks, decontaminate, fingerprint, language, lines, mixing, neardup, suffixes, wavelet
 from arrears.llm.common import new_folder
 
 
@@ -64,3 +64,9 @@ def similar_documents(spark: SparkSession, data: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data: str) -> DataFrame:
     """All documents without runs of two or more lines that an earlier document, or an earlier part, also has."""
     return lines.drop_repeated_lines(documents(spark, data)).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
+
+
+def repeated_strings(spark: SparkSession, data: str) -> DataFrame:
+    """What remains of each document without the bytes of 200-byte strings that occur more than once."""
+    return suffixes.drop_repeated_strings(documents(spark, data)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("_kept", 256).alias("kept_sha256"))

@@ -29,53 +29,64 @@ from arrears.llm.common import LOWEST_ID, in_id_ranges, partitions, range_starts
 MAGIC = b"WVMX"
 BLOCK = 512
 #: ASCII punctuation without the apostrophe, which starts tokens of its own.
-MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: The model writes each byte as a visible character: these bytes as themselves, the others as U+0100 onwards.
+_AS_THEY_ARE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+VISIBLE = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - set(_AS_THEY_ARE)))}
 
 
 class WordEncoder:
     """The tokenizer applied word by word, remembering the words it has seen.
 
     The tokenizer's pattern never crosses white space, so a text's ids are its
-    words' ids in a row. A run of ASCII letters is one piece to the tokenizer,
-    also when punctuation follows, so both are looked up separately. At most
-    ``keep`` words are remembered.
+    words' ids in a row. A run of letters is one piece to the tokenizer, also
+    when punctuation follows, so both are looked up separately. Letters up to
+    U+00FF need no normalization but lower case, so such a run goes straight to
+    the tokenizer's model. At most ``keep`` words and as many pieces are remembered.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.keep = keep
+        self.pieces: dict[str, list[int]] = {}
         self.clear()
 
     def clear(self) -> None:
         self.number: dict[bytes, int] = {}
-        self.pieces: dict[bytes, list[int]] = {}
+        if len(self.pieces) > self.keep:
+            self.pieces.clear()
         self.flat: list[np.ndarray] = []
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def piece(self, word: bytes) -> list[int]:
+    def piece(self, letters: str) -> list[int]:
+        ids = self.pieces.get(letters)
+        if ids is None:
+            seen = letters if letters.isascii() else letters.encode().decode("latin-1").translate(VISIBLE)
+            ids = [t.id for t in self.model.tokenize(seen)]
+            self.pieces[letters] = ids
+        return ids
+
+    def whole(self, word: str) -> list[int]:
         ids = self.pieces.get(word)
         if ids is None:
-            if word.isalpha():
-                ids = [t.id for t in self.model.tokenize(word.decode())]
-            else:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.pieces[word] = ids
+            ids = self.pieces[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
         return ids
 
     def learn(self, words: list[bytes]) -> None:
         ids, sizes = [], []
         for word in words:
-            core = word.rstrip(MARKS)
-            if core.isalpha():
+            text = word.decode()
+            core = text.rstrip(MARKS)
+            if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
                 own = self.piece(core.lower())
-                if len(core) < len(word):
-                    own = own + self.piece(word[len(core):])
+                if len(core) < len(text):
+                    own = own + self.whole(text[len(core):])
             else:
-                own = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                own = self.whole(text)
             self.number[word] = len(self.number)
             ids += own
             sizes.append(len(own))
@@ -287,7 +298,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for content in frame["content"]:
+            for path, content in zip(frame["path"], frame["content"]):
                 shard = WaveletMatrix(content)
                 data = memoryview(shard.tokens().astype("<u4")).cast("B")
                 begins = np.concatenate([[0], shard.ends[:-1]])
@@ -295,7 +306,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     "first_id": shard.doc_ids[0], "place": np.arange(len(shard.ends)), "doc_id": shard.doc_ids,
                     "start": begins, "n_tokens": shard.ends - begins,
                     "ids_crc32": [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(begins.tolist(), shard.ends.tolist())],
-                    "path": frame["path"].iloc[0]})
+                    "path": path})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     docs = settle(files.select("path", "content").mapInPandas(
