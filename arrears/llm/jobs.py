@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import chunks, decontaminate, fingerprint, language, lines, mixing, neardup, suffixes, wavelet
+from arrears.llm import chunks, classlm, decontaminate, fingerprint, language, lines, mixing, neardup, suffixes, wavelet
 from arrears.llm.common import new_folder
 
 
@@ -70,3 +70,9 @@ def repeated_strings(spark: SparkSession, data: str) -> DataFrame:
     """What remains of each document without the bytes of 200-byte strings that occur more than once."""
     return suffixes.drop_repeated_strings(documents(spark, data)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("_kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data: str) -> DataFrame:
+    """log10 probability of every document under a class-based model learned from nine tenths of them."""
+    docs = documents(spark, data).select("doc_id", language.held_out("doc_id", 10, 0).alias("held_out"), "text")
+    return classlm.score_documents(docs, docs.where("NOT held_out"))
