@@ -160,7 +160,7 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
     return own
 
 
-def learn(docs: DataFrame, counts: DataFrame, classes: int = 48, frequent: int = 1024, endings: int = 1024,
+def learn(docs: DataFrame, counts: DataFrame, classes: int = 32, frequent: int = 640, endings: int = 384,
           sweeps: int = 12) -> ClassModel:
     """Learn from all texts of ``docs``; ``counts`` are their ``count_words`` with the same ``endings``.
 
@@ -238,5 +238,5 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, known: in
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score ``docs`` with a model learned from all texts of ``training``; null texts there are empty."""
     texts = training.select(text_of().alias("text"))
-    counts = settle(count_words(texts, 1024))
-    return score_texts(docs, counts, learn(texts, counts))
+    counts = settle(count_words(texts, 384))
+    return score_texts(docs, counts, learn(texts, counts, endings=384))
