@@ -45,7 +45,7 @@ class WordEncoder:
     the tokenizer's model. At most ``keep`` words and as many pieces are remembered.
     """
 
-    def __init__(self, path: str, keep: int = 800_000):
+    def __init__(self, path: str, keep: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
