@@ -24,7 +24,7 @@ from arrears.llm.chunks import REACH, cut_bytes, gear
 from arrears.llm.common import settle, slices, text_of
 
 
-def suffix_array(text: bytes | list[int]) -> list[int]:
+def suffix_array(text: bytes | str) -> list[int]:
     """Starts of all suffixes in ascending order, in linear time and without recursion.
 
     A suffix's Lyndon prefix reaches up to the next smaller suffix. First,
@@ -92,21 +92,19 @@ def suffix_array(text: bytes | list[int]) -> list[int]:
     return order
 
 
-def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of ``length`` bytes of the pieces, equal ones side by side.
+def repeated_windows(pieces: list[str], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``length`` characters of the pieces, equal ones side by side.
 
+    U+10FFFF, which no piece contains, divides them.
     Returns the piece and the start of each, and the number of its run of equal
     windows.
     """
-    joined: list[int] = []
     owner, at = [], []
     for k, piece in enumerate(pieces):
-        joined += piece
-        joined.append(-1)
         owner += [k] * (len(piece) + 1)
         at += range(len(piece) + 1)
     which, start, run, before = [], [], [], None
-    for i in suffix_array(joined):
+    for i in suffix_array("\U0010ffff".join([*pieces, ""])):
         piece, a = pieces[owner[i]], at[i]
         if a + length <= len(piece):
             window = piece[a:a + length]
@@ -117,8 +115,13 @@ def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.n
     return np.array(which, np.int64), np.array(start, np.int64), np.array(run, np.int64)
 
 
-def stretches(data: bytes, length: int) -> list[tuple[int, int, int, int]]:
-    """(anchor digest, text digest, first start, last start) of each run of windows with a common anchor."""
+def common_part(length: int) -> int:
+    """Bytes from an anchor on that all windows with this anchor contain."""
+    return length - length // 2 + 1
+
+
+def stretches(data: bytes, length: int) -> list[tuple[int, int, int, int, int]]:
+    """(anchor digest, text digest, first start, last start, anchor's place after the first start) of each run of windows with a common anchor."""
     n = len(data) - length
     if n < 0:
         return []
@@ -133,8 +136,8 @@ def stretches(data: bytes, length: int) -> list[tuple[int, int, int, int]]:
     edges = np.flatnonzero(places[1:] != places[:-1]) + 1
     firsts = [0, *edges.tolist()]
     lasts = [*(edges - 1).tolist(), n]
-    digest, shared = xxhash.xxh3_64_intdigest, length - choice + 1  # bytes after an anchor's start that all windows have
-    return [(digest(data[p:p + shared]) - 2**63, digest(data[a:b + length]) - 2**63, a, b)
+    digest, shared = xxhash.xxh3_64_intdigest, common_part(length)
+    return [(digest(data[p:p + shared]) - 2**63, digest(data[a:b + length]) - 2**63, a, b, p - a)
             for p, a, b in zip(places[firsts].tolist(), firsts, lasts)]
 
 
@@ -155,12 +158,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, block: int = 1000)
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, 2_000_000):
             rows = [(row, *s) for row, text in zip(frame["row"], frame["text"]) for s in stretches(text.encode(), length)]
-            yield pd.DataFrame(rows, columns=["row", "anchor", "whole", "first", "last"])
+            yield pd.DataFrame(rows, columns=["row", "anchor", "whole", "first", "last", "place"])
 
-    found = texts.mapInPandas(anchors, "row long, anchor long, whole long, first int, last int")
+    found = texts.mapInPandas(anchors, "row long, anchor long, whole long, first int, last int, place short")
     shared = settle(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     near = settle(found.join(shared, "anchor"))
-    kinds = settle(near.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
+    kinds = settle(near.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "place")).alias("one")))
     span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("stop")).alias("span")
     same = near.join(settle(kinds.where("n > 1").select("anchor", "whole")), ["anchor", "whole"]).select("row", span)
     mixed = settle(kinds.groupBy("anchor").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("kinds"))
@@ -177,7 +180,7 @@ def sorted_edges(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     An anchor with very many pieces is dealt out in blocks. Each block reports
     its distinct windows by digest, and those that several blocks have repeat too.
     """
-    wanted = pieces.groupBy("row").agg(F.collect_list(F.struct("anchor", "blocks", "single", "first", "last")).alias("own"))
+    wanted = pieces.groupBy("row").agg(F.collect_list(F.struct("anchor", "blocks", "single", "first", "last", "place")).alias("own"))
 
     @F.pandas_udf("array<binary>")
     def cut_out(text: pd.Series, own: pd.Series) -> pd.Series:
@@ -213,8 +216,15 @@ def sorted_edges(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
 
 
 def windows_of(held: list[tuple], length: int) -> pd.DataFrame:
-    """What one block knows: windows that repeat in it and, of divided anchors, one window of each kind by digest."""
-    which, start, run = repeated_windows([r.piece for r in held], length)
+    """What one block knows: windows that repeat in it and, of divided anchors, one of each kind by digest."""
+    shared = common_part(length)
+    signs: dict[int, str] = {}
+    short = []
+    for r in held:
+        # All windows contain the text from the anchor on that its pieces have in common, so one sign can stand for it.
+        sign = signs.setdefault(r.anchor, chr(0x100 + len(signs)))
+        short.append(r.piece[:r.place].decode("latin-1") + sign + r.piece[r.place + shared:].decode("latin-1"))
+    which, start, run = repeated_windows(short, length - shared + 1)
     many = np.bincount(run)[run] > 1 if len(run) else np.zeros(0, bool)
     first = np.concatenate([[True], run[1:] != run[:-1]]) if len(run) else many
     single = np.array([r.single for r in held])[which]
