@@ -200,11 +200,11 @@ def publish_horizon(features: DataFrame, months: int) -> DataFrame:
 
 
 def all_horizons(history: DataFrame, as_of, horizons=(3, 6, 9, 12)) -> DataFrame:
-    """Every horizon's 33 features for one as-of date in one aggregation:
-    one row per cohort customer, columns named by published code."""
+    """The 32 monthly features and every horizon's 33 for one as-of date in one
+    aggregation: one row per cohort customer, columns named by published code."""
     as_of = require_month_end(as_of)
     m = month_number(as_of)
-    exprs = []
+    exprs = [F.max(F.when(F.col("_idx") == m, F.col(c))).alias(c) for c in MONTHLY_COLUMNS[2:]]
     for t in horizons:
         aggs = window_aggregates(as_of, t)
         codes = HORIZON_CODES[int(t)]
@@ -214,7 +214,7 @@ def all_horizons(history: DataFrame, as_of, horizons=(3, 6, 9, 12)) -> DataFrame
            .agg(F.max(F.when(F.col("_idx") == m, 1)).alias("_cohort"), *exprs)
            .where(F.col("_cohort") == 1)
            .drop("_cohort"))
-    return out.withColumn("snapshot_date", F.lit(as_of))
+    return out.select("customer_id", F.lit(as_of).alias("snapshot_date"), *[c for c in out.columns if c != "customer_id"])
 
 
 def horizon_table(wide: DataFrame, months: int) -> DataFrame:

@@ -38,10 +38,10 @@ def future_default(history: DataFrame, as_of: _dt.date, months: int = 6, dpd_fla
             .groupBy("customer_id").agg(F.max(F.col(dpd_flag)).cast("double").alias("defaulted")))
 
 
-def feature_rows(monthly: DataFrame, wide: DataFrame) -> DataFrame:
-    """Monthly and 12-month features of one as-of date, as doubles."""
+def feature_rows(wide: DataFrame) -> DataFrame:
+    """The model's monthly and 12-month features of one as-of date, as doubles."""
     cols = [F.col(c).cast("double").alias(c) for c in FEATURES]
-    return monthly.join(wide, ["customer_id", "snapshot_date"], "inner").select("customer_id", "snapshot_date", *cols)
+    return wide.select("customer_id", "snapshot_date", *cols)
 
 
 def fit_default_model(train: DataFrame) -> PipelineModel:

@@ -102,15 +102,12 @@ def approx_distinct_customers_by_month(valid: DataFrame, rsd: float = 0.01) -> D
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers"))
 
 
-def approx_heavy_customers(valid: DataFrame, share: float = 0.05, rsd: float = 0.005) -> DataFrame:
+def approx_heavy_customers(valid: DataFrame, share: float = 0.05) -> DataFrame:
     """Customers holding at least ``share`` of all clean records (hot keys).
 
-    Record ids are counted with HyperLogLog++ sketches per customer, which
-    merge map-side, so the hottest customer never sits in one task and
-    repeats need no dedup. A customer is reported from ``share - 0.005``
-    onwards, which covers the sketch error both ways."""
-    total = valid.select(F.approx_count_distinct("record_id", rsd)).scalar()
-    counts = valid.groupBy("customer_id").agg(
-        F.approx_count_distinct("record_id", rsd).cast("long").alias("records"))
-    return (counts.where(F.col("records") >= (share - 0.005) * total)
+    Repeated deliveries are dropped by record id, then records are counted per
+    customer with partial sums, so the hottest customer never sits in one task."""
+    counts = valid.dropDuplicates(["record_id"]).groupBy("customer_id").agg(F.count("*").alias("records"))
+    total = counts.select(F.sum("records")).scalar()
+    return (counts.where(F.col("records") >= share * total)
             .select("customer_id", "records", (F.col("records") / total).cast("double").alias("share")))

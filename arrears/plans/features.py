@@ -199,13 +199,16 @@ def upsert_history(computed: DataFrame, path: str, out: str | None = None) -> li
 
 
 def merge_monthly_history(spark, data_dir, out: str | None = None) -> DataFrame:
-    """Seed the stored history with the archive, upsert the monthly rows of
-    every month with records, and return the stored history."""
+    """Upsert the monthly rows of every month with records into the stored
+    history and return it. The archive seeds a history that does not exist yet;
+    stored months that neither input holds stay as they are."""
     path = _store(spark, out, "monthly_history", data_dir)
     archive = dft.archive(spark, data_dir)
-    write_partitioned(hist.one_row_per_key(archive), path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_partitioned(hist.one_row_per_key(archive), path)
+    out = out or dft.output_root(spark, data_dir)
     h = history_between(dft.loans(spark, data_dir), archive)
-    upsert_history(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS), path, out or dft.output_root(spark, data_dir))
+    upsert_history(_checkpointed(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS), spark, out), path, out)
     return read_store(spark, path, MONTHLY_SCHEMA)
 
 
@@ -343,8 +346,8 @@ def features_12m(spark, data_dir, as_of=dft.AS_OF, out=None):
 # ---------------------------------------------------------------- the batch
 
 def all_horizons(spark, data_dir, as_of=dft.AS_OF, clean_path: str | None = None) -> DataFrame:
-    """Every horizon's 132 published features for D, one row per customer,
-    from one scan of 13 months and one aggregation."""
+    """All 164 published features for D, one row per customer, from one scan
+    of 13 months and one aggregation."""
     raw, cleaned = records(spark, data_dir, clean_path)
     h = horizon_history(raw, dft.archive(spark, data_dir), as_of, 12, cleaned)
     return hz.all_horizons(h, as_of)
@@ -379,7 +382,36 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None,
     return spark.createDataFrame(counts, "table_name string, snapshot_date date, row_count bigint")
 
 
-def backfill(spark, data_dir, start=_dt.date(2019, 1, 31), end=_dt.date(2019, 12, 31),
+def publish_dates(spark, data_dir, dates=None, out: str | None = None, clean_path: str | None = None) -> DataFrame:
+    """Replace the listed month-ends (default: all with clean records, and those
+    between) in the monthly and the four horizon tables, and return the rows
+    each table now holds per date. Dates without rows are cleared, others left
+    alone. All dates come from one history and one windowed pass."""
+    from arrears.operators.backfill import rolling_horizons
+    raw, cleaned = records(spark, data_dir, clean_path)
+    if dates is None:
+        valid = raw if cleaned else clean_records(raw)
+        dates = valid.select(F.explode(F.expr(
+            "transform(sequence(trunc(min(snapshot_date), 'MM'), max(snapshot_date), interval 1 month), x -> last_day(x))"
+        ))).toPandas().iloc[:, 0].tolist()
+    dates = sorted({require_month_end(d) for d in dates})
+    out = out or dft.output_root(spark, data_dir)
+    counts = []
+    if dates:
+        h = _checkpointed(history_between(raw, dft.archive(spark, data_dir), shift_date(dates[0], -11), dates[-1],
+                                          cleaned), spark, out)
+        listed = F.col("snapshot_date").isin(dates)
+        wide = _checkpointed(rolling_horizons(h, dates[0], dates[-1]).where(listed), spark, out)
+        for label, name, months in TABLES:
+            rows = hz.horizon_table(wide, months) if months else h.where(
+                listed & (F.col("_src") == 0)).select(*MONTHLY_COLUMNS)
+            replace_months(rows, _store(spark, out, name), dates)
+            found = dict(rows.groupBy("snapshot_date").count().collect())
+            counts += [(label, d, found.get(d, 0)) for d in dates]
+    return spark.createDataFrame(counts, "table_name string, snapshot_date date, row_count bigint")
+
+
+def backfill(spark, data_dir, start=_dt.date(2019, 1, 31), end=_dt.date(2024, 12, 31),
              horizons=(3, 6, 9, 12), clean_path: str | None = None) -> DataFrame:
     """All horizons for every month-end in [start, end] at once.
 

@@ -19,9 +19,7 @@ LABEL_MONTHS = 6
 
 
 def _rows(raw, archive, as_of) -> DataFrame:
-    h = horizon_history(raw, archive, as_of, 12)
-    monthly = h.where((F.col("_src") == 0) & (F.col("snapshot_date") == F.lit(as_of)))
-    return md.feature_rows(monthly, hz.all_horizons(h, as_of))
+    return md.feature_rows(hz.all_horizons(horizon_history(raw, archive, as_of, 12), as_of))
 
 
 def _labelled(raw, archive, as_of) -> DataFrame:
@@ -37,5 +35,7 @@ def default_risk_model(spark: SparkSession, data_dir: str, train_as_of=TRAIN_AS_
     train_as_of, score_as_of = require_month_end(train_as_of), require_month_end(score_as_of)
     raw, archive = dft.loans(spark, data_dir), dft.archive(spark, data_dir)
     train = _labelled(raw, archive, train_as_of).where(F.col("defaulted").isNotNull())
+    train = train.persist()  # the imputer, the scaler and the regression each read it
     model = md.fit_default_model(train)
+    train.unpersist()
     return md.score(model, _labelled(raw, archive, score_as_of))

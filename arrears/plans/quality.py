@@ -8,7 +8,7 @@ from arrears.functions import require_month_end
 from arrears.operators import portfolio as pf
 from arrears.operators import quality as qa
 from arrears.plans import defaults as dft
-from arrears.plans.features import history_between, monthly_rows
+from arrears.plans.features import history_between, monthly_rows, publish_dates
 from arrears.sources import (
     LOAN_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -60,8 +60,13 @@ def late_rows(spark, data_dir, late_days: int = dft.LATE_DAYS):
     return qa.late_rows(clean_records(dft.loans(spark, data_dir)), late_days)
 
 
-def late_row_recompute(spark, data_dir, late_days: int = dft.LATE_DAYS):
-    return qa.late_row_recompute(clean_records(dft.loans(spark, data_dir)), late_days)
+def late_row_recompute(spark, data_dir, late_days: int = dft.LATE_DAYS, out: str | None = None):
+    """Customer and as-of date pairs that late records change; their dates are
+    published anew."""
+    pairs = qa.late_row_recompute(clean_records(dft.loans(spark, data_dir)), late_days)
+    dates = [r[0] for r in pairs.select(pairs.columns[1]).distinct().collect()]
+    publish_dates(spark, data_dir, dates, out)
+    return pairs
 
 
 def facility_lifecycle(spark, data_dir):

@@ -6,21 +6,15 @@ from pyspark.sql import SparkSession
 
 from arrears.operators import runlog as rl
 from arrears.plans import defaults as dft
+from arrears.plans.features import publish_dates
 
 
-def restart_unfinished_runs(spark: SparkSession, data_dir: str):
-    """As-of dates whose batch never finished, in the log's span."""
-    return rl.restart_unfinished_runs(dft.run_log(spark, data_dir))
-
-
-def rerun_unfinished(spark: SparkSession, data_dir: str, out: str | None = None) -> list:
-    """Rerun the batch for each unfinished date in date order; finished dates
-    are left untouched. Returns the dates rerun."""
-    from arrears.plans.features import run_snapshot
-    dates = [r.as_of_date for r in restart_unfinished_runs(spark, data_dir).orderBy("as_of_date").collect()]
-    for as_of in dates:
-        run_snapshot(spark, data_dir, as_of, out)
-    return dates
+def restart_unfinished_runs(spark: SparkSession, data_dir: str, out: str | None = None):
+    """Publish the as-of dates whose batch never finished, and return them.
+    Finished dates are left untouched."""
+    unfinished = rl.restart_unfinished_runs(dft.run_log(spark, data_dir))
+    publish_dates(spark, data_dir, [r.as_of_date for r in unfinished.collect()], out)
+    return unfinished
 
 
 def run_step_durations(spark: SparkSession, data_dir: str):
