@@ -90,11 +90,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def micros_after_midnight(d: Column | str, days: int | Column) -> Column:
-    """Microseconds since the epoch of ``d`` 00:00 UTC plus ``days`` days."""
-    return (F.unix_date(col_of(d)).cast("long") + days) * F.lit(86_400_000_000)
-
-
 def utc_timestamp(value: str | _dt.datetime) -> Column:
     """A timestamp literal read as UTC, whatever the session time zone."""
     if isinstance(value, str):

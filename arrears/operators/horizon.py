@@ -248,11 +248,3 @@ def lagged_window(history: DataFrame, as_of, lag: int, months: int) -> DataFrame
     return rows.select("customer_id", F.lit(as_of).alias("snapshot_date_root"),
                        shift("snapshot_date", int(lag)).alias("snapshot_date"),
                        F.lit(int(lag)).alias("lag"), *feats)
-
-
-def history_months_needed(as_of, months: int) -> tuple[_dt.date, _dt.date]:
-    """First and last month-end of history that a T-month window at D reads
-    (the window plus the month before it, for growth and ratios)."""
-    from arrears.functions import shift_date
-    as_of = as_date(as_of)
-    return shift_date(as_of, -int(months)), as_of

@@ -16,6 +16,7 @@ Reading rules shared by all jobs:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from arrears.sources import (
     replace_snapshot,
     write_partitioned,
 )
-from arrears.sources.store import checkpoint_base, partition_path, path_exists
+from arrears.sources.store import partition_path, path_exists, scratch_tables
 
 
 # ---------------------------------------------------------------- building blocks
@@ -87,10 +88,8 @@ def _store(spark: SparkSession, out: str | None, name: str, data_dir: str | None
     return f"{(out or dft.output_root(spark, data_dir)).rstrip('/')}/{name}"
 
 
-def _checkpointed(df: DataFrame, spark: SparkSession, out: str | None) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (lineage is cut)."""
-    checkpoint_base(spark, _store(spark, out, "_checkpoints"))
-    return df.checkpoint(eager=True)
+def _scratch(spark: SparkSession, out: str):
+    return scratch_tables(spark, _store(spark, out, "_scratch"))
 
 
 # ---------------------------------------------------------------- source queries
@@ -179,12 +178,12 @@ def monthly_features(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -
     return read_month(spark, path, as_of, MONTHLY_SCHEMA)
 
 
-def upsert_history(computed: DataFrame, path: str, out: str | None = None) -> list[_dt.date]:
+def upsert_history(computed: DataFrame, path: str, keep: Callable[[DataFrame], DataFrame]) -> list[_dt.date]:
     """Upsert computed monthly rows into a stored history by (customer, month).
 
     Only the months present in ``computed`` are rewritten: each becomes the
     computed rows plus the stored rows of other customers. The merged months
-    are checkpointed before the overwrite, so the write never reads the
+    are stored with ``keep`` before the overwrite, so the write never reads the
     folders it replaces. Returns the months written."""
     spark = computed.sparkSession
     months = sorted(r[0] for r in computed.select("snapshot_date").distinct().collect())
@@ -193,7 +192,7 @@ def upsert_history(computed: DataFrame, path: str, out: str | None = None) -> li
     keys = ["customer_id", "snapshot_date"]
     stored = read_store(spark, path, MONTHLY_SCHEMA).where(F.col("snapshot_date").isin(months))
     kept = stored.join(computed.select(*keys), keys, "left_anti")
-    merged = _checkpointed(kept.unionByName(computed.select(*MONTHLY_COLUMNS)), spark, out)
+    merged = keep(kept.unionByName(computed.select(*MONTHLY_COLUMNS)))
     replace_months(merged, path, months)
     return months
 
@@ -208,7 +207,8 @@ def merge_monthly_history(spark, data_dir, out: str | None = None) -> DataFrame:
         write_partitioned(hist.one_row_per_key(archive), path)
     out = out or dft.output_root(spark, data_dir)
     h = history_between(dft.loans(spark, data_dir), archive)
-    upsert_history(_checkpointed(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS), spark, out), path, out)
+    with _scratch(spark, out) as keep:
+        upsert_history(keep(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS)), path, keep)
     return read_store(spark, path, MONTHLY_SCHEMA)
 
 
@@ -363,18 +363,19 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None,
     each replacing D in its stored table. Returns the rows written per table.
 
     The 13-month history slice and the wide all-horizon result are each
-    materialised once in the checkpoint folder, so the five writes share one
+    stored once in shared storage, so the five writes share one
     scan and one aggregation, and a lost executor never re-reads the input."""
     as_of = require_month_end(as_of)
     raw, cleaned = records(spark, data_dir, clean_path)
     archive = dft.archive(spark, data_dir)
     out = out or dft.output_root(spark, data_dir)
-    h = _checkpointed(horizon_history(raw, archive, as_of, 12, cleaned), spark, out)
-    monthly = h.where((F.col("_src") == 0) & (F.col("snapshot_date") == F.lit(as_of))).select(*MONTHLY_COLUMNS)
-    replace_snapshot(monthly, _store(spark, out, "monthly"), as_of)
-    wide = _checkpointed(hz.all_horizons(h, as_of), spark, out)
-    for _, name, months in TABLES[1:]:
-        replace_snapshot(hz.horizon_table(wide, months), _store(spark, out, name), as_of)
+    with _scratch(spark, out) as keep:
+        h = keep(horizon_history(raw, archive, as_of, 12, cleaned))
+        monthly = h.where((F.col("_src") == 0) & (F.col("snapshot_date") == F.lit(as_of))).select(*MONTHLY_COLUMNS)
+        replace_snapshot(monthly, _store(spark, out, "monthly"), as_of)
+        wide = keep(hz.all_horizons(h, as_of))
+        for _, name, months in TABLES[1:]:
+            replace_snapshot(hz.horizon_table(wide, months), _store(spark, out, name), as_of)
     counts = []
     for label, name, _ in TABLES:
         path = partition_path(_store(spark, out, name), as_of)
@@ -397,11 +398,12 @@ def publish_dates(spark, data_dir, dates=None, out: str | None = None, clean_pat
     dates = sorted({require_month_end(d) for d in dates})
     out = out or dft.output_root(spark, data_dir)
     counts = []
-    if dates:
-        h = _checkpointed(history_between(raw, dft.archive(spark, data_dir), shift_date(dates[0], -11), dates[-1],
-                                          cleaned), spark, out)
+    if not dates:
+        return spark.createDataFrame([], "table_name string, snapshot_date date, row_count bigint")
+    with _scratch(spark, out) as keep:
+        h = keep(history_between(raw, dft.archive(spark, data_dir), shift_date(dates[0], -11), dates[-1], cleaned))
         listed = F.col("snapshot_date").isin(dates)
-        wide = _checkpointed(rolling_horizons(h, dates[0], dates[-1]).where(listed), spark, out)
+        wide = keep(rolling_horizons(h, dates[0], dates[-1]).where(listed))
         for label, name, months in TABLES:
             rows = hz.horizon_table(wide, months) if months else h.where(
                 listed & (F.col("_src") == 0)).select(*MONTHLY_COLUMNS)

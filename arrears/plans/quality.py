@@ -28,7 +28,7 @@ def ingest_records(raw: DataFrame, clean_path: str, quarantine_path: str) -> Non
     """Store the clean records by snapshot month and the rejected ones in the
     quarantine; record ids already stored are skipped, so reruns and replays
     add nothing."""
-    append_new_records(clean_records(raw), clean_path)
+    append_new_records(raw.where(valid_record()), clean_path)
     append_new_records(quarantine_records(raw), quarantine_path)
 
 

@@ -14,7 +14,6 @@ from arrears.sources.schemas import (
 )
 from arrears.sources.snapshots import (
     SchemaMismatch,
-    archive_rows,
     check_schema,
     clean_records,
     in_range,
@@ -27,7 +26,6 @@ from arrears.sources.snapshots import (
 )
 from arrears.sources.store import (
     append_new_records,
-    checkpoint_base,
     read_month,
     read_store,
     replace_months,

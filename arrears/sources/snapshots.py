@@ -94,8 +94,3 @@ def scan_snapshots(spark: SparkSession, path: str, start: str | _dt.date,
     """Clean loan records dated between ``start`` and ``end`` (inclusive)."""
     end = start if end is None else end
     return clean_records(in_range(read_loan_snapshots(spark, path), start, end))
-
-
-def archive_rows(archive: DataFrame) -> DataFrame:
-    """Usable archive rows: a customer id, exact repeats once."""
-    return archive.where(F.col("customer_id").isNotNull()).dropDuplicates()

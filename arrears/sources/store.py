@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,29 +91,24 @@ def replace_months(df: DataFrame, path: str, months: list[_dt.date]) -> None:
 def append_new_records(batch: DataFrame, path: str, key: str = "record_id") -> int:
     """Append rows whose ``key`` is not stored yet; return the number of months touched.
 
-    Repeats inside ``batch`` are dropped first. Only the months present in the
+    Repeats inside ``batch`` are dropped. Only the months present in the
     batch are read back (static partition pruning), so the cost follows the
-    batch, not the size of the store.
+    batch, not the size of the store. Rows are gathered by month before the
+    write, so files follow the data and not the number of tasks.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates([key])
     months = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
     if not months:
         return 0
-    fresh = batch
+    fresh = batch.dropDuplicates([key])
     if path_exists(spark, path):
         stored = (spark.read.option("basePath", path).parquet(path)
                   .where(F.col("snapshot_date").isin(months)).select(key))
-        fresh = batch.join(stored, key, "left_anti")
-    fresh.write.mode("append").partitionBy("snapshot_date").parquet(path)
+        fresh = fresh.join(stored, key, "left_anti")
+    fresh.hint("rebalance", F.col("snapshot_date")).write.mode("append").partitionBy("snapshot_date").parquet(path)
     return len(months)
 
 
-def scratch_path(base: str, name: str) -> str:
-    """A new folder under ``base`` for one run's intermediate data."""
-    return f"{base.rstrip('/')}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def remove_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run."""
     fs, hpath = _jvm_path(spark, path)
@@ -119,12 +116,29 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def checkpoint_base(spark: SparkSession, fallback: str) -> str:
-    """The cluster's shared checkpoint folder; ``fallback`` only where none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback
-    spark.sparkContext.setCheckpointDir(target)
-    return target
+def shared_storage(spark: SparkSession, fallback: str) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without one and use ``fallback``."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return folder or fallback
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, fallback: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores a DataFrame in shared storage and returns it as read from there.
+
+    Several writes can then share one computation, and a lost executor costs
+    none of it. All these tables are removed at the end of the block.
+    """
+    folder = f"{shared_storage(spark, fallback)}/tables-{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        remove_path(spark, folder)

@@ -13,14 +13,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from arrears.sources import LOAN_SCHEMA, append_new_records, clean_records, quarantine_records
+from arrears.sources import LOAN_SCHEMA, append_new_records, quarantine_records
+from arrears.sources.snapshots import check_schema, valid_record
 
 
 def snapshot_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Loan-record files under ``source`` (a folder or glob) as a stream."""
+    """Loan-record files under ``source`` (a folder or glob) as a stream.
+
+    Files already there must have the declared columns; a stream would read
+    missing ones as NULL."""
+    try:
+        check_schema(spark.read.parquet(source), LOAN_SCHEMA, source)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
+            raise
     reader = spark.readStream.schema(LOAN_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
@@ -28,10 +38,9 @@ def snapshot_stream(spark: SparkSession, source: str, files_per_batch: int | Non
 
 
 def ingest_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Store one batch; returns the batch's clean records (persisted)."""
+    """Store one batch; returns it, persisted."""
     batch = batch.persist()
-    clean = clean_records(batch)
-    append_new_records(clean, clean_path)
+    append_new_records(batch.where(valid_record()), clean_path)
     append_new_records(quarantine_records(batch), quarantine_path)
     return batch
 

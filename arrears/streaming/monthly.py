@@ -9,6 +9,8 @@ boundaries or arrival order, and a replayed batch rewrites the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ from arrears.sources import LOAN_SCHEMA, MONTHLY_COLUMNS, read_store, replace_mo
 from arrears.sources.snapshots import valid_record
 
 
+def affected_months(touched: list[dt.date]) -> tuple[list[dt.date], list[dt.date]]:
+    """Months to rebuild (those touched and the month after each) and months to read for them (also the one before)."""
+    rebuilt = {*touched, *(shift_date(m, 1) for m in touched)}
+    return sorted(rebuilt), sorted(rebuilt | {shift_date(m, -1) for m in rebuilt})
+
+
 def refresh_months(batch: DataFrame, clean_path: str, archive: DataFrame, monthly_path: str) -> list:
     """Rebuild the months a batch touched and the month after each."""
     from arrears.plans.features import history_between
@@ -24,9 +32,10 @@ def refresh_months(batch: DataFrame, clean_path: str, archive: DataFrame, monthl
     touched = sorted(r[0] for r in batch.where(valid_record()).select("snapshot_date").distinct().collect())
     if not touched:
         return []
-    targets = sorted(set(touched) | {shift_date(m, 1) for m in touched})
-    stored = read_store(spark, clean_path, LOAN_SCHEMA)
-    h = history_between(stored, archive, targets[0], targets[-1], cleaned=True)
+    targets, read = affected_months(touched)
+    wanted = F.col("snapshot_date").isin(read)
+    stored = read_store(spark, clean_path, LOAN_SCHEMA).where(wanted)
+    h = history_between(stored, archive.where(wanted), targets[0], targets[-1], cleaned=True)
     rows = (h.where((F.col("_src") == 0) & F.col("snapshot_date").isin(targets))
             .select(*MONTHLY_COLUMNS))
     replace_months(rows, monthly_path, targets)

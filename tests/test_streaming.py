@@ -1,11 +1,15 @@
 """Streaming jobs: batch boundaries, repeats, late arrivals and restarts
 leave the same final tables as the batch definitions."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 
 from arrears.plans import streams as st
 from arrears.plans import streams_sql as sql
+from arrears.sources.snapshots import SchemaMismatch
+from arrears.streaming.monthly import affected_months
 from oracle import assert_same_rows
 
 
@@ -66,3 +70,17 @@ def test_registered_streams_read_the_table(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     assert_same_rows(st.stream_run_log_status(spark, data_dir, out=scratch), data_dir,
                      sql.STREAM_RUN_LOG_STATUS_SQL, ["as_of_date"])
+
+
+def test_stream_rejects_files_without_a_declared_column(spark, data_root, scratch, landing):
+    table = pq.read_table(f"{data_root}/sf0.001/loan_snapshots.parquet")
+    pq.write_table(table.drop_columns(["payment"]), f"{landing}/part.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column payment"):
+        st.stream_snapshot_ingest(spark, f"{data_root}/sf0.001", out=scratch, source=landing)
+
+
+def test_late_records_rebuild_only_their_months():
+    late, new = dt.date(2022, 12, 31), dt.date(2024, 6, 30)
+    rebuilt, read = affected_months([late, new])
+    assert rebuilt == [late, dt.date(2023, 1, 31), new, dt.date(2024, 7, 31)]
+    assert read == [dt.date(2022, 11, 30), late, dt.date(2023, 1, 31), dt.date(2024, 5, 31), new, dt.date(2024, 7, 31)]
