@@ -139,8 +139,8 @@ def _largest_source(open_rows: DataFrame) -> int:
     return open_rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
 
 
-def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as ``mix`` (one row per ``doc_id``) says."""
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.expr("sequence(1L, copies)"))).select(*docs.columns))
+def take_copies(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with each row as often as ``mix`` says, whose ``doc_id`` holds the values of ``key``, each once."""
+    copies = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    return (docs.join(copies, F.col(key).eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(*docs.columns))

@@ -52,7 +52,7 @@ def ngram_set(text: str, n: int, hashes: WordHashes) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, n: int, rows: int, bands: int) -> DataFrame:
-    """Per document: ``id``, ``content`` (digest of its n-gram set) and ``keys`` (one hash per band)."""
+    """Per document: ``id``, ``row``, ``content`` (digest of its n-gram set) and ``keys`` (one hash per band)."""
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, mix = WordHashes(), MIX[:rows * bands, None]
@@ -70,9 +70,10 @@ def signatures(docs: DataFrame, n: int, rows: int, bands: int) -> DataFrame:
                     least = np.minimum(least, (mixed ^ (mixed >> np.uint64(31))).min(axis=1))
                 keys.append([xxhash.xxh3_64_intdigest(least[b * rows:(b + 1) * rows].tobytes(), b) - 2**63
                              for b in range(bands)])
-            yield pd.DataFrame({"id": frame["id"].to_numpy(), "content": content, "keys": keys})
+            yield pd.DataFrame({"id": frame["id"].to_numpy(), "row": frame["row"].to_numpy(),
+                                "content": content, "keys": keys})
 
-    return docs.mapInPandas(sign, "id long, content long, keys array<long>")
+    return docs.mapInPandas(sign, "id long, row long, content long, keys array<long>")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -130,6 +131,11 @@ def forest(a: np.ndarray, b: np.ndarray, n: int) -> list[tuple[int, int]]:
         label = after
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells apart documents that share an id, or have none, by their text."""
+    return docs.withColumn("_row", F.xxhash64(id_order("doc_id"), text_of()))
+
+
 def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.9999, rows: int = 6,
                       block: int = 512) -> DataFrame:
     """Per document: ``doc_id``, ``text_class``, ``n_links`` and ``class_id``.
@@ -140,34 +146,53 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     A pair at exactly ``similarity`` becomes a candidate with probability
     ``recall``; everything after that is exact. Texts without words, nulls
     included, are alike to nothing: each is its own class. Repeated rows are
-    reported each for itself; null ids count as the lowest. Other columns are
-    ignored.
+    reported each for itself, and so are different texts with one id; null ids
+    count as the lowest. Other columns are ignored.
     """
-    bands = bands_for(similarity, recall, rows)
-    texts = docs.select(id_order("doc_id").alias("id"), text_of().alias("text"))
-    signed = settle(signatures(texts, n, rows, bands).withColumn(
-        "content", F.when(F.size("keys") == 0, F.xxhash64("id")).otherwise(F.col("content"))))
-    classes = settle(signed.groupBy("content").agg(F.min("id").alias("text_class"), F.first("keys").alias("keys")))
-    keyed = classes.select("text_class", F.explode("keys").alias("key"))
-    hubs = settle(keyed.groupBy("key").agg(F.min("text_class").alias("hub"), F.count("*").alias("n"))
+    found = grouped(docs, similarity, n, recall, rows, block)
+    ids = [F.expr(f"nullif({c}, {-2**63})").alias(a) for c, a in
+           (("id", "doc_id"), ("text_first.id", "text_class"), ("class_first.id", "class_id"))]
+    return found.select(ids[0], ids[1], "n_links", ids[2])
+
+
+def one_of_each(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.9999, rows: int = 6,
+                block: int = 512) -> DataFrame:
+    """``docs`` with one document of each group of ``similar_documents``: the one with the lowest id."""
+    first = grouped(docs, similarity, n, recall, rows, block).where("row = class_first.row").select(F.col("row").alias("_row"))
+    return with_row(docs).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+
+
+def grouped(docs: DataFrame, similarity: float, n: int, recall: float, rows: int, block: int) -> DataFrame:
+    """Per document ``id``, ``row``, ``n_links`` and the first (``id``, ``row``) of its text class and of its group."""
+    texts = with_row(docs).select(id_order("doc_id").alias("id"), F.col("_row").alias("row"), text_of().alias("text"))
+    signed = settle(signatures(texts, n, rows, bands_for(similarity, recall, rows)).withColumn(
+        "content", F.when(F.size("keys") == 0, F.col("row")).otherwise(F.col("content"))))
+    classes = settle(signed.groupBy("content").agg(F.min(F.struct("id", "row")).alias("text_first"), F.first("keys").alias("keys")))
+    keyed = classes.select("content", F.explode("keys").alias("key"))
+    hubs = settle(keyed.groupBy("key").agg(F.min("content").alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"))
-    candidates = connected(keyed.join(hubs, "key").select(F.col("hub").alias("a"), F.col("text_class").alias("b")))
-    checked = settle(check_groups(texts, candidates, similarity, n, block))
-    links = checked.groupBy(F.col("node").alias("text_class")).agg(F.sum("links").alias("n_links"))
+    candidates = connected(keyed.join(hubs, "key").select(F.col("hub").alias("a"), F.col("content").alias("b")))
+    members = candidates.join(classes, F.col("node") == F.col("content")).select("node", "group", F.col("text_first.row").alias("row"))
+    checked = settle(check_groups(texts, members, similarity, n, block))
+    links = checked.groupBy(F.col("node").alias("content")).agg(F.sum("links").alias("n_links"))
     joined = connected(checked.where("root IS NOT NULL").select(F.col("root").alias("a"), F.col("node").alias("b")))
-    found = classes.select("content", "text_class").join(links, "text_class", "left").join(
-        joined.select(F.col("node").alias("text_class"), F.col("group").alias("class_id")), "text_class", "left")
-    found = settle(found.select("content", "text_class", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                                F.coalesce("class_id", "text_class").alias("class_id")))
-    ids = [F.expr(f"nullif({c}, {-2**63})").alias(a) for c, a in (("id", "doc_id"), ("text_class", "text_class"))]
-    return signed.select("id", "content").join(found, "content").select(*ids, "n_links", "class_id")
+    joined = joined.select(F.col("node").alias("content"), "group")
+    firsts = joined.join(classes, "content").groupBy("group").agg(F.min("text_first").alias("class_first"))
+    found = (classes.select("content", "text_first").join(links, "content", "left")
+             .join(joined.join(firsts, "group").drop("group"), "content", "left"))
+    found = settle(found.select("content", "text_first", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                                F.coalesce("class_first", "text_first").alias("class_first")))
+    return signed.select("id", "row", "content").join(found, "content").drop("content")
 
 
 def check_groups(texts: DataFrame, candidates: DataFrame, similarity: float, n: int, block: int) -> DataFrame:
-    """Exact links within candidate groups: ``node``, ``links`` and ``root`` (a linked node, or null), one or more rows a node."""
+    """Exact links within candidate groups: ``node``, ``links`` and ``root`` (a linked node, or null), one or more rows a node.
+
+    ``candidates`` are ``node``, ``group`` and the ``row`` of ``texts`` that holds the node's text.
+    """
     sizes = settle(candidates.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")))
     members = candidates.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = texts.dropDuplicates(["id"]).join(members, F.col("id") == F.col("node"))
+    members = texts.select("row", "text").join(members, "row").dropDuplicates(["row"])
     # Block k of a group meets each block, itself included, once: the pair (low, high) is one unit of work.
     work = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "text")

@@ -25,20 +25,22 @@ def identified(spark: SparkSession, docs: Docs, data: str) -> Docs:
 
 def distinct(spark: SparkSession, docs: Docs, data: str) -> Docs:
     """Keep one document of each group of exact and near copies: the one with the lowest id."""
-    kept = neardup.similar_documents(docs).where("doc_id = class_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    return neardup.one_of_each(docs)
 
 
 def uncontaminated(spark: SparkSession, docs: Docs, data: str) -> Docs:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{data}/benchmark.parquet")
-    hit = decontaminate.contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_id"))
-    return docs.join(hit, F.col("doc_id") == F.col("_id"), "left_anti")
+    rows = neardup.with_row(docs)
+    found = decontaminate.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: Docs, data: str) -> Docs:
     """Repeat or drop documents so that each source has its share of the mix."""
-    return mixing.take_copies(docs, mixing.mix_sources(docs))
+    rows = neardup.with_row(docs)
+    mix = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
+    return mixing.take_copies(rows, mix, "_row").select(*docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: Docs, data: str) -> DataFrame:

@@ -81,6 +81,14 @@ def test_similar_documents(docs, empty):
     assert neardup.similar_documents(empty).count() == 0
 
 
+def test_shared_and_missing_ids(spark):
+    rows = [(None, BASE[0]), (None, BASE[1]), (None, None), (5, BASE[2]), (5, BASE[3]), (5, BASE[3]), (6, BASE[3] + " new"), (7, BASE[2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = bag((r.doc_id, r.n_links, r.class_id) for r in neardup.similar_documents(table).collect())
+    assert got == bag([(None, 0, None)] * 3 + [(5, 0, 5), (5, 1, 5), (5, 1, 5), (6, 1, 5), (7, 0, 5)])
+    assert bag(map(tuple, neardup.one_of_each(table).collect())) == bag(rows[:5])
+
+
 def test_blocks_count_every_link(spark):
     words = prose(200).split()
     texts = [" ".join(words[:k] + ["new"] + words[k + 1:]) for k in range(0, 200, 5)]
