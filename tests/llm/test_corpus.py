@@ -176,3 +176,15 @@ def test_class_model(spark, empty):
     assert all(got[i].score > got[i].base_score for i in range(50, 60))
     assert (got[90].n_tokens, got[91].n_known, got[0].train_tokens) == (1, 1, 50 * 31)
     assert classlm.score_documents(empty, empty).count() == 0
+
+
+def test_rare_words_are_classed_by_their_neighbours(spark):
+    """Two kinds of words alternate; their endings say nothing, and most words are outside the core."""
+    kinds = [[f"{k}{i}same" for i in range(40)] for k in "pq"]
+    texts = [" ".join(RNG.choice(kinds[i % 2]) for i in range(60)) for _ in range(80)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for known in (1000, 30):
+        model = classlm.learn(table, classes=3, core=21, known=known)
+        own = {r.word: r["class"] for r in model.words.collect()}
+        found = [{own[classlm.xxhash.xxh3_64_intdigest(w.encode()) - 2**63] for w in kind} for kind in kinds]
+        assert len(own) == 81 and not found[0] & found[1]
