@@ -62,7 +62,7 @@ def similar_documents(spark: SparkSession, data: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data: str) -> DataFrame:
-    """All documents without runs of two or more lines that an earlier document, or an earlier part, also has."""
+    """All documents without long lines and runs of two or more lines that an earlier document, or part, also has."""
     return lines.drop_repeated_lines(documents(spark, data)).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
 
 

@@ -188,3 +188,11 @@ def test_rare_words_are_classed_by_their_neighbours(spark):
         own = {r.word: r["class"] for r in model.words.collect()}
         found = [{own[classlm.xxhash.xxh3_64_intdigest(w.encode()) - 2**63] for w in kind} for kind in kinds]
         assert len(own) == 81 and not found[0] & found[1]
+
+
+def test_long_lines_are_runs_by_themselves(spark):
+    line, short = prose(51), "a short line"
+    texts = [f"one\n{line}\n{short}\ntwo", line, f"three\n  {line[:99]}\nfour\n{short}\nfive", f"six\n{line}\n\nseven", f"{line[:99]}\n"]
+    kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert kept == {0: texts[0], 1: "", 2: texts[2], 3: "six\nseven", 4: texts[4]}
