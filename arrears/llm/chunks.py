@@ -1,9 +1,11 @@
 """Remove repeated passages with content-defined chunks.
 
-A gear rolling hash over the last 32 bytes decides where a chunk ends, so chunk
-borders depend on the text around them alone: an insertion changes the chunks
-it touches and no others. Chunks are compared by digest. A run of chunks that
-all occur earlier in the corpus is a repeated passage and is cut out.
+A gear rolling hash over the last 32 bytes decides where a chunk ends: where it
+is lowest within a window. Chunk borders depend on the text around them alone,
+so every repeated passage of the wanted length holds a border that all its
+copies have. The bytes before each border are compared by digest. From a match,
+the passage is extended to all the text shared with the first copy, and cut out
+if it is long enough.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from arrears.llm.common import id_order, settle, slices, text_of
 #: One random number for each byte value.
 GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 2**32, 256, np.uint32)
 REACH = 32
+#: Marks for repeated digests: 1 MB for each task.
+MARKS = 2**23
 
 
 def gear(data: np.ndarray) -> np.ndarray:
@@ -35,54 +39,125 @@ def gear(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def borders(data: np.ndarray, average: int) -> np.ndarray:
-    """Chunk ends of one text, its own end included; never inside a character."""
-    if not len(data):
+def borders(data: np.ndarray, window: int, before: int) -> np.ndarray:
+    """Places after the lowest hash of each ``window`` consecutive places that have ``before`` bytes up to them."""
+    lowest = (gear(data).astype(np.uint64) << np.uint64(32) | np.arange(len(data), dtype=np.uint64))[before - 1:]
+    if len(lowest) < window:
         return np.zeros(0, np.int64)
-    ends = np.flatnonzero(gear(data)[REACH - 1:-1] < np.uint32(2**32 // average)) + REACH
-    return np.append(ends[(data[ends] & 0xC0) != 0x80], len(data))
+    size = 1
+    while size < window:
+        step = min(size, window - size)
+        lowest, size = np.minimum(lowest[:-step], lowest[step:]), size + step
+    at = (lowest & np.uint64(2**32 - 1)).astype(np.int64)
+    return at[np.append(True, at[1:] != at[:-1])] + 1
 
 
-def chunk_rows(docs: DataFrame, average: int) -> DataFrame:
-    """``digest``, ``id``, ``row``, ``start``, ``stop`` of all chunks of ``docs`` (``id``, ``row``, ``text``)."""
+def marks_of(digests: DataFrame) -> np.ndarray:
+    """A mark at the low bits of each digest; others may share it."""
+
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(MARKS, bool)
+        for frame in frames:
+            found[frame["digest"].to_numpy() & (MARKS - 1)] = True
+        yield pd.DataFrame({"marks": [np.packbits(found).tobytes()]})
+
+    found = np.zeros(MARKS // 8, np.uint8)
+    for part in digests.coalesce(8).mapInPandas(mark, "marks binary").collect():
+        found |= np.frombuffer(part["marks"], np.uint8)
+    return found
+
+
+def border_rows(docs: DataFrame, window: int, before: int, marks: np.ndarray | None = None) -> DataFrame:
+    """``digest`` of the ``before`` bytes up to each border ``at`` in ``docs`` (``id``, ``row``, ``text``).
+
+    With ``marks``, digests without a mark are left out.
+    """
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = None if marks is None else np.unpackbits(marks).astype(bool)
         for frame in slices(frames, 4_000_000):
-            digests, stops, counts = [], [], []
+            digests, places = [], []
             for text in frame["text"]:
                 data = text.encode()
-                ends = borders(np.frombuffer(data, np.uint8), average)
-                starts = [0, *ends[:-1].tolist()] if len(ends) else []
-                digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts, ends.tolist())]
-                stops += [np.array(starts, np.int64), ends]
-                counts.append(len(ends))
-            if digests:
-                yield pd.DataFrame({
-                    "digest": np.array(digests, np.uint64).view(np.int64), "id": np.repeat(frame["id"].to_numpy(), counts),
-                    "row": np.repeat(frame["row"].to_numpy(), counts), "start": np.concatenate(stops[::2]),
-                    "stop": np.concatenate(stops[1::2])})
-
-    return docs.mapInPandas(split, "digest long, id long, row long, start int, stop int")
-
-
-def drop_repeats(docs: DataFrame, average: int = 48, least: int = 96) -> DataFrame:
+                at = borders(np.frombuffer(data, np.uint8), window, before)
+                own = np.array([xxhash.xxh3_64_intdigest(data[p - before:p]) for p in at.tolist()], np.uint64)
+                # Text with a short period has one digest throughout: its first two borders and the last one tell all.
+                new = np.append(True, own[1:] != own[:-1])[:len(own)]
+                kept = new | np.append(False, new[:-1])[:len(own)] | np.append(new[1:], True)[:len(own)]
+                if marked is not None:
+                    kept &= marked[own & np.uint64(MARKS - 1)]
+                digests.append(own[kept])
+                places.append(at[kept])
+            counts = [len(p) for p in places]
+            yield pd.DataFrame({
+                "digest": np.concatenate(digests).view(np.int64), "id": np.repeat(frame["id"].to_numpy(), counts),
+                "row": np.repeat(frame["row"].to_numpy(), counts), "at": np.concatenate(places)})
+
+    return docs.mapInPandas(split, "digest long, id long, row long, at int")
+
+
+def shared_spans(text: bytes, source: bytes, places: list[tuple[int, int]], least: int) -> list[dict]:
+    """Ranges of ``text`` around ``places`` that equal ``source``, in whole characters and of ``least`` bytes or more.
+
+    ``places`` are pairs of a distance to the same place in ``source``, and a place in ``text``.
+    """
+    own, other = np.frombuffer(text, np.uint8), np.frombuffer(source, np.uint8)
+    spans, last, differ, low, high, upto = [], None, None, 0, 0, 0
+    for distance, at in sorted(places):
+        if distance != last:
+            low, high = max(0, distance), min(len(own), len(other) + distance)
+            differ = np.flatnonzero(own[low:high] != other[low - distance:high - distance]) + low
+            last, upto = distance, 0
+        if at <= upto:
+            continue
+        k = int(np.searchsorted(differ, at))
+        start, stop = int(differ[k - 1]) + 1 if k else low, int(differ[k]) if k < len(differ) else high
+        upto = stop
+        while start < stop and text[start] & 0xC0 == 0x80:
+            start += 1
+        while start < stop < len(text) and text[stop] & 0xC0 == 0x80:
+            stop -= 1
+        if stop - start >= least:
+            spans.append({"start": start, "stop": stop})
+    return spans
+
+
+def drop_repeats(docs: DataFrame, average: int = 16, least: int = 96) -> DataFrame:
     """``docs`` without passages that occur earlier, plus ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    A passage is a run of repeated chunks of ``least`` bytes or more; the copy
-    with the lowest ``doc_id`` (then the first in its text) stays. ``average``
-    is the mean chunk length. Null texts stay null and count 0 bytes. Rows
-    equal in id and text count as one document and are cut alike. Columns with
-    the names of the added ones are replaced; all others are kept.
+    A passage is all the text around a match that equals the first copy of the
+    match, if that is ``least`` bytes or more; the copy with the lowest
+    ``doc_id`` (then the first in its text) stays. ``average`` is the mean chunk
+    length; ``least`` must be 32 bytes more than twice that. Null texts stay
+    null and count 0 bytes. Rows equal in id and text count as one document and
+    are cut alike. Columns with the names of the added ones are replaced; all
+    others are kept.
     """
+    window = 2 * average - 1
+    if least - window < REACH:
+        raise ValueError("least must be 32 bytes more than twice the average chunk")
     docs = docs.drop("n_bytes", "n_removed", "n_spans").withColumn("_row", F.xxhash64("doc_id", "text"))
-    chunks = chunk_rows(docs.select(id_order("doc_id").alias("id"), F.col("_row").alias("row"), text_of().alias("text")),
-                        average)
+    rows = docs.select(id_order("doc_id").alias("id"), F.col("_row").alias("row"), text_of().alias("text"))
+    # Most digests occur once. Marks keep them out of the shuffles below.
+    often = border_rows(rows, window, least - window).groupBy("digest").count().where("count > 1")
+    found = settle(border_rows(rows, window, least - window, marks_of(often)))
     # Kept in shared storage, so that the join below deals both sides by digest and can split a frequent one.
-    repeated = settle(chunks.groupBy("digest").agg(F.min(F.struct("id", "row", "start")).alias("first"),
-                                                   F.count("*").alias("n")).where("n > 1").drop("n"))
-    later = chunks.join(repeated, "digest").where(F.struct("id", "row", "start") > F.col("first"))
-    spans = later.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
-    return cut_spans(docs.join(spans, "_row", "left").drop("_row"), least)
+    repeated = settle(found.groupBy("digest").agg(F.min(F.struct("id", "row", "at")).alias("first"),
+                                                  F.count("*").alias("n")).where("n > 1").drop("n"))
+    later = found.join(repeated, "digest").where(F.struct("id", "row", "at") > F.col("first"))
+    pairs = settle(later.groupBy("row", F.col("first.row").alias("source")).agg(
+        F.collect_set(F.struct((F.col("at") - F.col("first.at")).alias("distance"), "at")).alias("places")))
+    texts = rows.select("row", "text").dropDuplicates(["row"])
+
+    @F.pandas_udf("array<struct<start:int,stop:int>>")
+    def shared(own: pd.Series, sources: pd.Series, distances: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([shared_spans(a.encode(), b.encode(), list(zip(d.tolist(), p.tolist())), least)
+                          for a, b, d, p in zip(own, sources, distances, places)], dtype=object)
+
+    both = pairs.join(texts, "row").join(texts.select(F.col("row").alias("source"), F.col("text").alias("first")), "source")
+    spans = (both.select("row", shared("text", "first", "places.distance", "places.at").alias("spans"))
+             .groupBy(F.col("row").alias("_row")).agg(F.flatten(F.collect_list("spans")).alias("_spans")))
+    return cut_spans(docs.join(spans, "_row", "left").drop("_row"))
 
 
 def cut_spans(docs: DataFrame, least: int = 1) -> DataFrame:

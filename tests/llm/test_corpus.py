@@ -196,3 +196,16 @@ def test_long_lines_are_runs_by_themselves(spark):
     kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert kept == {0: texts[0], 1: "", 2: texts[2], 3: "six\nseven", 4: texts[4]}
+
+
+def test_passages_are_cut_whole(spark):
+    """Every copy of 96 bytes or more goes, from its first shared byte to its last."""
+    shared = [prose(60)[:96 + 5 * i] for i in range(60)] + ["é" * 20 + prose(30), "=" * 300]
+    texts = [f"{prose(20, 'klmn')}<{s}>{prose(20, 'klmn')}" for s in shared]
+    around = [(prose(20, "opqr") + "[", "]" + prose(20, "opqr")) for _ in shared]
+    texts += [a + s + b for s, (a, b) in zip(shared, around)] + [f"({BASE[0][:95]})", f"/{BASE[0][:95]}/"]
+    kept = {r.doc_id: r.text for r in chunks.drop_repeats(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    n = len(shared)
+    assert [kept[n + i] for i in range(n)] == [a + b for a, b in around]
+    assert all(kept[i] == texts[i] for i in [*range(n - 1), 2 * n, 2 * n + 1])
