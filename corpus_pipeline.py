@@ -18,8 +18,11 @@ Docs = DataFrame
 
 
 def identified(spark: SparkSession, docs: Docs, data: str) -> Docs:
-    """Drop documents whose language cannot be told: those without any letter."""
-    found = language.detect(docs, language.learn_profiles(docs))
+    """Drop documents without any letter, whose language cannot be told."""
+    profiles = language.learn_profiles(docs)
+    if profiles.empty:  # without labelled documents no language can be told, but letters can
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.detect(docs, profiles)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

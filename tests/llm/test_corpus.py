@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from arrears.llm import chunks, classlm, decontaminate, fingerprint, language, lines, mixing, neardup, suffixes, wavelet
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_bytes string"
@@ -209,3 +210,9 @@ def test_passages_are_cut_whole(spark):
     n = len(shared)
     assert [kept[n + i] for i in range(n)] == [a + b for a, b in around]
     assert all(kept[i] == texts[i] for i in [*range(n - 1), 2 * n, 2 * n + 1])
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["plain words", "12 !", None, "", "1 é", "語"]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, table, "").collect()) == [0, 4, 5]
