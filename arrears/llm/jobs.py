@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import chunks, classlm, decontaminate, fingerprint, language, lines, mixing, neardup, suffixes, wavelet
+from arrears.llm import (
+    chunks,
+    classlm,
+    decontaminate,
+    fingerprint,
+    language,
+    lines,
+    mixing,
+    neardup,
+    phrases,
+    pivots,
+    suffixes,
+    wavelet,
+)
 from arrears.llm.common import new_folder
 
 
@@ -76,3 +89,13 @@ def text_scores(spark: SparkSession, data: str) -> DataFrame:
     """log10 probability of every document under a class-based model learned from nine tenths of them."""
     docs = documents(spark, data).select("doc_id", language.held_out("doc_id", 10, 0).alias("held_out"), "text")
     return classlm.score_documents(docs, docs.where("NOT held_out"))
+
+
+def phrase_collocations(spark: SparkSession, data: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that belong together most, to join or keep them as units."""
+    return phrases.collocations(documents(spark, data))
+
+
+def near_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """Links and groups of all ``embeddings`` (``vec_id``, ``embedding``) with a cosine of 0.95 or more."""
+    return pivots.near_vectors(spark.read.parquet(f"{data}/embeddings.parquet"))
