@@ -16,6 +16,7 @@ pairs of blocks, so no task holds more than two blocks of it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -102,21 +103,22 @@ def index(entries: DataFrame, chosen: np.ndarray, nearest: int, block: int) -> D
     return entries.mapInPandas(post, f"list long, low long, high long, own long, node long, copies long, near binary, vector {kind}")
 
 
-def links_in(held: pd.DataFrame, count: int, similarity: float) -> pd.DataFrame:
+def lower_shared(left: np.ndarray, right: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether row k of ``left`` and of ``right`` share a pivot below ``two[k]`` other than ``one[k]``; such pairs count in another list."""
+    same = (left[:, :, None] == right[:, None, :]).any(axis=2)
+    return (same & (left < two[:, None]) & (left != one[:, None])).any(axis=1)
+
+
+def links_in(held: pd.DataFrame, units: np.ndarray, near: np.ndarray, count: int, similarity: float) -> pd.DataFrame:
     """Links between the members of one unit of a list: ``node``, ``links`` (copies included) and ``root`` (a linked node, or null)."""
-    first = int(held["list"].iloc[0])
-    one, two = divmod(first, count)
-    units = directions(held["vector"])
-    near = np.stack([np.frombuffer(b, np.int32) for b in held["near"]])
-    # A pair with a lower shared pivot, or one between these two, counts in another list.
+    one, two = divmod(int(held["list"].iloc[0]), count)
+    low, own = held["low"].to_numpy(), held["own"].to_numpy()
+    same = low[0] == held["high"].iloc[0]
+    left = np.arange(len(held)) if same else np.flatnonzero(own == low)
+    right = left if same else np.flatnonzero(own != low)
     lower = np.zeros((len(held), two), np.float32)
     row, column = np.nonzero((near < two) & (near != one))
     lower[row, near[row, column]] = 1
-    same = bool((held["low"] == held["high"]).iloc[0])
-    left = np.arange(len(held)) if same else np.flatnonzero(held["own"] == held["low"])
-    right = left if same else np.flatnonzero(held["own"] != held["low"])
-    if not len(left) or not len(right):
-        return pd.DataFrame({"node": [], "links": [], "root": []})
     linked = (units[left] @ units[right].T >= similarity) & (lower[left] @ lower[right].T == 0)
     if same:
         np.fill_diagonal(linked, False)
@@ -132,25 +134,48 @@ def links_in(held: pd.DataFrame, count: int, similarity: float) -> pd.DataFrame:
                          "root": pd.array([pd.NA] * len(some) + [int(nodes[r]) for r, _ in stars], "Int64")})
 
 
-def verify(lists: DataFrame, count: int, similarity: float) -> DataFrame:
-    """All links of an index, as rows of ``links_in``."""
-    unit = ["list", "low", "high"]
+def links_between_neighbours(held: pd.DataFrame, units: np.ndarray, near: np.ndarray, unit: np.ndarray, count: int,
+                             similarity: float) -> pd.DataFrame:
+    """The same as ``links_in`` for many short lists at once, each in one block: every row meets those 1, 2, 3... rows on."""
+    lists, copies, nodes = (held[c].to_numpy(np.int64) for c in ("list", "copies", "node"))
+    found, by = [], 1
+    while len(at := np.flatnonzero(unit[by:] == unit[:-by])):
+        at = at[np.einsum("ij,ij->i", units[at], units[at + by]) >= similarity]
+        at = at[~lower_shared(near[at], near[at + by], *np.divmod(lists[at], count))]
+        found += [(nodes[at], copies[at + by], nodes[at + by]), (nodes[at + by], copies[at], nodes[at])]
+        by += 1
+    return pd.DataFrame(dict(zip(("node", "links", "root"), map(np.concatenate, zip(*found))))) if found else pd.DataFrame()
+
+
+def verify(lists: DataFrame, count: int, similarity: float, short: int = 32) -> DataFrame:
+    """All links of an index, as rows of ``links_in``. Lists of up to ``short`` members are checked together."""
+    keys = ["list", "low", "high"]
+
+    def check_units(held: pd.DataFrame, unit: np.ndarray) -> Iterator[pd.DataFrame]:
+        units, near = directions(held["vector"]), np.stack([np.frombuffer(b, np.int32) for b in held["near"]])
+        sizes = np.bincount(unit)
+        few = (sizes[unit] <= short) & (held["low"] == held["high"]).to_numpy()
+        yield links_between_neighbours(held[few], units[few], near[few], unit[few], count, similarity)
+        ends = np.cumsum(sizes)
+        for k in np.unique(unit[~few]).tolist():
+            own = slice(int(ends[k] - sizes[k]), int(ends[k]))
+            yield links_in(held.iloc[own], units[own], near[own], count, similarity)
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            if not len(frame):
+        for frame in chain(frames, [None]):
+            held = pd.concat([f for f in (rest, frame) if f is not None], ignore_index=True) if rest is not None else frame
+            if held is None or not len(held):
                 continue
-            keys = frame[unit].to_numpy()
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
-            found = [links_in(frame.iloc[a:b], count, similarity) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
-            rest = frame.iloc[cuts[-1]:]
-            yield from (f for f in found if len(f))
-        if rest is not None and len(rest) > 1:
-            yield links_in(rest, count, similarity)
-
-    return lists.repartition(*unit).sortWithinPartitions(*unit).mapInPandas(check, "node long, links long, root long")
+            values = held[keys].to_numpy()
+            unit = np.concatenate([[0], np.cumsum((values[1:] != values[:-1]).any(axis=1))])
+            # The last unit may go on in the next frame.
+            whole = len(held) if frame is None else int(np.searchsorted(unit, unit[-1]))
+            rest = held.iloc[whole:]
+            if whole:
+                yield from (f for f in check_units(held.iloc[:whole], unit[:whole]) if len(f))
+
+    return lists.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(check, "node long, links long, root long")
 
 
 def near_vectors(vectors: DataFrame, similarity: float = 0.95, pivots: int = 1024, nearest: int = 6, block: int = 2048,
