@@ -5,10 +5,10 @@ Frequent phrases are found by partitioning, in two passes over the texts:
 1. The documents form a few large shards. A phrase that occurs ``support``
    times in all occurs at least ``support / shards`` times in one of them, so
    each shard is mined completely at that lowered support. Phrases travel as
-   64-bit hashes; two that collide only add a candidate.
-2. All locally frequent phrases together are the candidates. Their hashes mark
-   bits in a filter, and each occurrence that passes it is counted under its
-   full text, so the final counts are exact.
+   packed hashes; two that collide only add a candidate.
+2. All locally frequent phrases together are the candidates. They mark bits in a
+   filter, and each occurrence that passes it is counted under its full text, so
+   the final counts are exact.
 
 Counts are combined within a slice of text before they are shuffled, so a very
 frequent phrase sends one row per slice.
@@ -100,51 +100,100 @@ def by_group(frames: Iterator[pd.DataFrame], chars: int) -> Iterator[tuple[str,
             yield group, shard, part["text"]
 
 
-def candidate_filter(keys: DataFrame) -> np.ndarray:
-    """Bits (packed, little end first) at the hashes of all candidates, modulo the filter's length."""
-    wanted = max(1, 16 * keys.count())
-    bits = min(max(wanted.bit_length(), FEWEST_BITS), MOST_BITS)
+def candidate_number(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A phrase's hash as its bucket and, below it, 32 bits that tell phrases in one bucket apart."""
+    return (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+
+
+def filter_bit(numbers: np.ndarray, bits: int) -> np.ndarray:
+    return numbers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)
+
+
+def candidate_filter(candidates: DataFrame) -> np.ndarray:
+    """Packed bits, little end first, that are set for every candidate ``number``."""
+    bits = min(max((16 * candidates.count()).bit_length(), FEWEST_BITS), MOST_BITS)
     part = 1 << min(bits, 23)
 
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"bit": np.unique(filter_bit(frame["number"].to_numpy().view(np.uint64), bits)).astype(np.int64)})
+
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         marks = np.zeros(part, np.uint8)
         marks[frame["bit"].to_numpy() % part] = 1
         return pd.DataFrame({"part": [int(frame["bit"].iloc[0]) // part], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    at = keys.select(F.col("key").bitwiseAND((1 << bits) - 1).alias("bit")).distinct()
+    at = candidates.mapInPandas(place, "bit long").distinct()
     out = np.zeros((1 << bits) // 8, np.uint8)
     for row in at.groupBy(F.floor(F.col("bit") / part)).applyInPandas(pack, "part long, marks binary").toLocalIterator():
         out[row.part * part // 8:(row.part + 1) * part // 8] = np.frombuffer(row.marks, np.uint8)
     return out
 
 
-def frequent_phrases(texts: DataFrame, support: int, longest: int, shards: int, chars: int) -> DataFrame:
-    """``group``, ``phrase`` (null: all words of the group), ``size`` in words and exact ``count`` of phrases that occur ``support`` times.
+def locally_frequent(dealt: DataFrame, least: int, longest: int, buckets: int, chars: int) -> DataFrame:
+    """``number`` of every phrase that occurs ``least`` times in one ``shard``. Two phrases with one number only add a candidate.
 
-    ``texts`` has ``group`` and ``text``, neither null.
+    Each slice sends one packed row a bucket. Counts stop at ``least``, which is all that the comparison needs.
     """
-    dealt = texts.withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(shards)))
+    kind = np.uint8 if least < 256 else np.uint32
 
     def mine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group, shard, part in by_group(frames, chars):
             salt = np.uint64(xxhash.xxh3_64_intdigest(group))
             for found in count_phrases(part, longest)[2]:
-                yield pd.DataFrame({"shard": shard, "key": (found.hashes ^ salt).view(np.int64), "n": found.counts})
+                numbers = candidate_number(found.hashes ^ salt, buckets)
+                order = np.argsort(numbers)
+                numbers, n = numbers[order], np.minimum(found.counts, least).astype(kind)[order]
+                edges = np.searchsorted(numbers >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64)).tolist()
+                rows = [(b, numbers[i:j].astype(np.uint32).tobytes(), n[i:j].tobytes())
+                        for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
+                yield pd.DataFrame(rows, columns=["bucket", "low", "n"]).assign(shard=shard)
+
+    def add(bucket: int, held: list[tuple[bytes, bytes]]) -> pd.DataFrame:
+        low = np.frombuffer(b"".join(h[0] for h in held), np.uint32)
+        order = np.argsort(low)
+        low, n = low[order], np.frombuffer(b"".join(h[1] for h in held), kind)[order].astype(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+        return pd.DataFrame({"number": low[first[np.add.reduceat(n, first) >= least]].astype(np.int64) + (bucket << 32)})
+
+    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, held = None, []
+        for frame in frames:
+            for shard, bucket, low, n in zip(frame["shard"], frame["bucket"], frame["low"], frame["n"]):
+                if key != (shard, bucket):
+                    if held:
+                        yield add(key[1], held)
+                    key, held = (shard, bucket), []
+                held.append((low, n))
+        if held:
+            yield add(key[1], held)
+
+    return (dealt.mapInPandas(mine, "shard int, bucket int, low binary, n binary")
+            .repartition("shard", "bucket").sortWithinPartitions("shard", "bucket").mapInPandas(gather, "number long"))
+
+
+def frequent_phrases(texts: DataFrame, support: int, longest: int, shards: int, chars: int) -> DataFrame:
+    """``group``, ``phrase`` (null: all words of the group), ``size`` in words and exact ``count`` of phrases that occur ``support`` times.
 
-    least = -(-support // shards)
-    local = dealt.mapInPandas(mine, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    candidates = settle(local.where(F.col("n") >= least).select("key").distinct())
+    ``texts`` has ``group`` and ``text``, neither null.
+    """
+    dealt = texts.withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(shards)))
+    # One bucket of one shard takes about 16 MB, whatever the size of the input.
+    length = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = length // (shards * 10_000_000) + 1
+    candidates = settle(locally_frequent(dealt, -(-support // shards), longest, buckets, chars))
     marks = texts.sparkSession.sparkContext.broadcast(candidate_filter(candidates))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = marks.value
+        marked = marks.value
+        bits = (8 * len(marked)).bit_length() - 1
         for group, _, part in by_group(frames, chars):
             salt = np.uint64(xxhash.xxh3_64_intdigest(group))
             words, total, sizes = count_phrases(part, longest)
             yield pd.DataFrame({"group": [group], "phrase": [None], "size": [0], "n": [total]})
             for size, found in enumerate(sizes, 1):
-                at = (found.hashes ^ salt) & np.uint64(8 * len(bits) - 1)
-                kept = np.flatnonzero((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1)
+                at = filter_bit(candidate_number(found.hashes ^ salt, buckets), bits)
+                kept = np.flatnonzero((marked[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1)
                 parts = [words.take(pa.array(found.words[kept, k])) for k in range(size)]
                 phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size > 1 else parts[0]
                 yield pd.DataFrame({"group": group, "phrase": phrase.to_pandas(), "size": size, "n": found.counts[kept]})
@@ -155,7 +204,7 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int, shards: int,
 
 
 def collocations(docs: DataFrame, support: int = 10, longest: int = 3, top: int = 2000, absorbed: float = 0.5,
-                 shards: int = 4, chars: int = 16_000_000) -> DataFrame:
+                 shards: int = 2, chars: int = 6_000_000) -> DataFrame:
     """Per language, the ``top`` phrases of 2 to ``longest`` words by how much more often the words occur together than apart.
 
     Texts are lower-cased (A-Z) and cut at ``.,;:!?`` and line breaks; words are

@@ -48,7 +48,7 @@ def plain(rows, support, longest, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("longest, top, shards, chars", [(3, 2000, 4, 16_000_000), (4, 25, 3, 300), (2, 5, 1, 1)])
+@pytest.mark.parametrize("longest, top, shards, chars", [(3, 2000, 2, 6_000_000), (4, 25, 3, 300), (2, 5, 1, 1)])
 def test_equals_plain_counting(spark, longest, top, shards, chars):
     docs = spark.createDataFrame([(*r, "old") for r in ROWS], "doc_id long, text string, lang string, rank string").repartition(5)
     got = phrases.collocations(docs, support=6, longest=longest, top=top, shards=shards, chars=chars)
