@@ -13,9 +13,11 @@ from arrears.functions.dates import (
     utc_day,
     utc_timestamp,
 )
-from arrears.functions.ratios import flag, growth, nz, ratio, ratio_above, strict_greatest
+from arrears.functions.ratios import DEFAULT_RULES, Rules, flag, growth, nz, ratio, ratio_above, strict_greatest
 
 __all__ = [
+    "DEFAULT_RULES",
+    "Rules",
     "as_date",
     "flag",
     "growth",

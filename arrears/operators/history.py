@@ -22,22 +22,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions import growth, month_index, ratio
+from arrears.functions import DEFAULT_RULES, Rules, month_index, ratio
 from arrears.sources.schemas import MONTHLY_COLUMNS
 
 HELPERS = ["_idx", "_src", "_g", "_prev_marker"]
 
 # When the archive holds different rows for one customer and month, the row
-# with the largest exposure wins (then amount paid, loan age, record balance).
-PREFERENCE = ("d1_d4", "d123_d126", "d9", "d155")
+# with the largest exposure wins, then amount paid, loan age, record balance and
+# the other columns in published order: only equal rows are interchangeable.
+FIRST_PREFERENCE = ("d1_d4", "d123_d126", "d9", "d155")
+PREFERENCE = (*FIRST_PREFERENCE, *(c for c in MONTHLY_COLUMNS[2:] if c not in FIRST_PREFERENCE))
 
 
 def _preference() -> list:
     return [F.col(c).desc_nulls_last() for c in PREFERENCE]
 
 
-def _by_customer() -> Window:
-    return Window.partitionBy("customer_id").orderBy("_idx", "_src", *_preference())
+def _by_customer(by: tuple[str, ...] = ()) -> Window:
+    return Window.partitionBy("customer_id", *by).orderBy("_idx", "_src", *_preference())
 
 
 def one_row_per_key(stored: DataFrame) -> DataFrame:
@@ -48,13 +50,15 @@ def one_row_per_key(stored: DataFrame) -> DataFrame:
             .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n"))
 
 
-def merge_history(computed: DataFrame, archive: DataFrame) -> DataFrame:
+def merge_history(computed: DataFrame, archive: DataFrame, rules: Rules = DEFAULT_RULES,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """H with helper columns. ``computed`` is ``monthly_base`` output
-    (ratios NULL); ``archive`` holds stored monthly rows with a customer id."""
-    rows = (computed.select(*MONTHLY_COLUMNS).withColumn("_src", F.lit(0))
-            .unionByName(archive.select(*MONTHLY_COLUMNS).withColumn("_src", F.lit(1)))
+    (ratios NULL); ``archive`` holds stored monthly rows with a customer id.
+    Both have the columns ``by`` when several versions of H are built side by side."""
+    rows = (computed.select(*MONTHLY_COLUMNS, *by).withColumn("_src", F.lit(0))
+            .unionByName(archive.select(*MONTHLY_COLUMNS, *by).withColumn("_src", F.lit(1)))
             .withColumn("_idx", month_index("snapshot_date")))
-    w = _by_customer()
+    w = _by_customer(by)
     # A computed row sorts before an archived row of the same month, and
     # archived rows of one month sort by PREFERENCE: keep the first row.
     rows = rows.withColumn("_dup", F.lag("_idx").over(w) == F.col("_idx"))
@@ -68,9 +72,9 @@ def merge_history(computed: DataFrame, archive: DataFrame) -> DataFrame:
 
     computed_row = F.col("_src") == 0
     rows = rows.withColumns({
-        "d149": F.when(computed_row, ratio("d1_d4", prev("d1_d4"))).otherwise(F.col("d149")),
-        "d150": F.when(computed_row, ratio("d123_d126", prev("d123_d126"))).otherwise(F.col("d150")),
-        "_g": growth("ltv_ratio", prev("ltv_ratio")),
+        "d149": F.when(computed_row, ratio("d1_d4", prev("d1_d4"), rules.replace_zero)).otherwise(F.col("d149")),
+        "d150": F.when(computed_row, ratio("d123_d126", prev("d123_d126"), rules.replace_zero)).otherwise(F.col("d150")),
+        "_g": rules.growth_rate(F.col("ltv_ratio"), prev("ltv_ratio")),
     })
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn(

@@ -97,10 +97,9 @@ def feature_expressions(agg, t: int, m: Column, streak: Column) -> dict[str, Col
     }
 
 
-def window_aggregates(as_of: _dt.date, months: int) -> dict[str, Column]:
-    """The window features for horizon ``months`` at ``as_of`` as aggregate
+def window_aggregates(m: int, months: int) -> dict[str, Column]:
+    """The window features for horizon ``months`` at month index ``m`` as aggregate
     expressions over history rows (rows outside the window are ignored)."""
-    m = month_number(as_of)
     t = int(months)
     inwin = (F.col("_idx") > m - t) & (F.col("_idx") <= m)
 
@@ -118,17 +117,16 @@ def window_aggregates(as_of: _dt.date, months: int) -> dict[str, Column]:
     return feature_expressions(agg, t, F.lit(m), streak)
 
 
-def _bounded(history: DataFrame, as_of: _dt.date, longest: int) -> DataFrame:
-    m = month_number(as_of)
+def _bounded(history: DataFrame, m: int, longest: int) -> DataFrame:
     return history.where((F.col("_idx") > m - longest) & (F.col("_idx") <= m))
 
 
 def _aggregate(history: DataFrame, as_of, months: int, names: list[str]) -> DataFrame:
     """One row per cohort customer with the named features for one horizon."""
     as_of = require_month_end(as_of)
-    aggs = window_aggregates(as_of, months)
     m = month_number(as_of)
-    out = (_bounded(history, as_of, months)
+    aggs = window_aggregates(m, months)
+    out = (_bounded(history, m, months)
            .groupBy("customer_id")
            .agg(F.max(F.when(F.col("_idx") == m, 1)).alias("_cohort"),
                 *[aggs[n].cast(TYPES.get(n, "double")).alias(n) for n in names])
@@ -203,18 +201,23 @@ def all_horizons(history: DataFrame, as_of, horizons=(3, 6, 9, 12)) -> DataFrame
     """The 32 monthly features and every horizon's 33 for one as-of date in one
     aggregation: one row per cohort customer, columns named by published code."""
     as_of = require_month_end(as_of)
-    m = month_number(as_of)
+    out = wide_features(history, month_number(as_of), ("customer_id",), horizons)
+    return out.select("customer_id", F.lit(as_of).alias("snapshot_date"), *[c for c in out.columns if c != "customer_id"])
+
+
+def wide_features(history: DataFrame, m: int, keys: tuple[str, ...], horizons=(3, 6, 9, 12)) -> DataFrame:
+    """``keys``, the 32 monthly features at month index ``m`` and every horizon's 33,
+    for the keys with a history row at ``m``."""
     exprs = [F.max(F.when(F.col("_idx") == m, F.col(c))).alias(c) for c in MONTHLY_COLUMNS[2:]]
     for t in horizons:
-        aggs = window_aggregates(as_of, t)
+        aggs = window_aggregates(m, t)
         codes = HORIZON_CODES[int(t)]
         exprs += [aggs[n].cast(TYPES[n]).alias(c) for n, c in zip(HORIZON_NAMES, codes)]
-    out = (_bounded(history, as_of, max(horizons))
-           .groupBy("customer_id")
-           .agg(F.max(F.when(F.col("_idx") == m, 1)).alias("_cohort"), *exprs)
-           .where(F.col("_cohort") == 1)
-           .drop("_cohort"))
-    return out.select("customer_id", F.lit(as_of).alias("snapshot_date"), *[c for c in out.columns if c != "customer_id"])
+    return (_bounded(history, m, max(horizons))
+            .groupBy(*keys)
+            .agg(F.max(F.when(F.col("_idx") == m, 1)).alias("_cohort"), *exprs)
+            .where(F.col("_cohort") == 1)
+            .drop("_cohort"))
 
 
 def horizon_table(wide: DataFrame, months: int) -> DataFrame:
@@ -228,7 +231,7 @@ def trailing_window(history: DataFrame, as_of, months: int) -> DataFrame:
     as_of = require_month_end(as_of)
     m = month_number(as_of)
     cohort = F.max(F.when(F.col("_idx") == m, 1)).over(Window.partitionBy("customer_id"))
-    rows = (_bounded(history, as_of, months)
+    rows = (_bounded(history, m, months)
             .withColumn("_cohort", cohort).where(F.col("_cohort") == 1))
     return rows.select(*MONTHLY_COLUMNS, F.lit(as_of).alias("snapshot_date_root"),
                        F.lit(int(months)).alias("period_window"))

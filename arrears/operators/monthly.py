@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions import flag, months_between, nz, ratio, ratio_above, strict_greatest
+from arrears.functions import DEFAULT_RULES, Rules, flag, months_between, ratio, ratio_above, strict_greatest
 
 KEYS = ["customer_id", "snapshot_date"]
 END_DATES = ("facility_maturity", "loan_maturity", "withdraw_date")
@@ -45,12 +45,12 @@ def active_loans(records: DataFrame) -> DataFrame:
     return records.where(is_active())
 
 
-def facility_rollup(active: DataFrame) -> DataFrame:
+def facility_rollup(active: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Per customer, month and facility partial aggregates (NULL facility_id
-    forms one facility)."""
+    forms one facility). ``by`` adds keys, for several versions of a month side by side."""
     row_dpd = strict_greatest("dpd", "dpd_peak")
-    collateral = F.col("disbursed_original").cast("double") / nz("ltv")
-    return active.groupBy("customer_id", "snapshot_date", "facility_id").agg(
+    collateral = F.col("disbursed_original").cast("double") / rules.replace_zero(F.col("ltv"))
+    return active.groupBy(*KEYS, "facility_id", *by).agg(
         F.max(months_between("snapshot_date", "disburse_date")).alias("f_age"),
         F.max(months_between("loan_maturity", "snapshot_date")).alias("f_remaining"),
         F.max(months_between("loan_maturity", "disburse_date")).alias("f_term"),
@@ -87,9 +87,9 @@ def facility_limits(active: DataFrame) -> DataFrame:
     )
 
 
-def customer_rollup(facilities: DataFrame) -> DataFrame:
+def customer_rollup(facilities: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Customer-month totals of the facility partials (internal names)."""
-    return facilities.groupBy(*KEYS).agg(
+    return facilities.groupBy(*KEYS, *by).agg(
         F.max("f_age").alias("c_age"),
         F.max("f_remaining").alias("c_remaining"),
         F.max("f_term").alias("c_term"),
@@ -123,7 +123,7 @@ def _dpd_flags(m: Column) -> dict[str, Column]:
     }
 
 
-def feature_columns() -> dict[str, Column]:
+def feature_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """The 32 monthly features as expressions over ``customer_rollup``'s
     output, under their published codes, in published order (d149 and d150
     are NULL here; the history step fills them)."""
@@ -133,6 +133,7 @@ def feature_columns() -> dict[str, Column]:
     paid = F.col("c_payment")
     balance = F.col("c_balance")
     limit = F.col("c_limit")
+    zero = rules.replace_zero
     return {
         "d9": F.col("c_age"),
         "d11": F.col("c_remaining"),
@@ -140,7 +141,7 @@ def feature_columns() -> dict[str, Column]:
         "d1_d4": exposure,
         "d32_d35": m,
         "d36_d39": F.col("c_dpd_min"),
-        "ltv_ratio": ratio("c_disbursed", "c_collateral"),
+        "ltv_ratio": ratio("c_disbursed", "c_collateral", zero),
         "d43_d46": flags["d43_d46"],
         "d63": flags["d63"],
         "d64": flags["d64"],
@@ -155,26 +156,26 @@ def feature_columns() -> dict[str, Column]:
         "d95_d98": flag(F.col("c_pre_grade") > 2),
         "d119_d122": flag(paid > balance),
         "d123_d126": paid,
-        "d127": ratio(balance, limit),
-        "d140_d143": flag(ratio_above(balance, limit, 4, 5)),
-        "d144_d147": flag(ratio_above(balance, limit, 1, 1)),
+        "d127": ratio(balance, limit, zero),
+        "d140_d143": flag(ratio_above(balance, limit, 4, 5, zero)),
+        "d144_d147": flag(ratio_above(balance, limit, 1, 1, zero)),
         "d148": strict_greatest("c_dpd_raw_max", "c_peak_max"),
         "d149": F.lit(None).cast("double"),
         "d150": F.lit(None).cast("double"),
         "d154": exposure,
         "d155": F.col("c_balance_max"),
-        "d156": ratio(paid, limit),
+        "d156": ratio(paid, limit, zero),
         "d158": F.col("c_grade"),
-        "d159": ratio(paid, balance),
+        "d159": ratio(paid, balance, zero),
     }
 
 
-def monthly_base(active: DataFrame) -> DataFrame:
+def monthly_base(active: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """All 34 monthly columns for every customer-month of ``active`` (ratios
-    to the previous month left NULL)."""
-    cols = feature_columns()
-    return customer_rollup(facility_rollup(active)).select(
-        *KEYS, *[c.alias(name) for name, c in cols.items()])
+    to the previous month left NULL), then the keys ``by``."""
+    cols = feature_columns(rules)
+    return customer_rollup(facility_rollup(active, rules, by), by).select(
+        *KEYS, *[c.alias(name) for name, c in cols.items()], *by)
 
 
 def _family(active: DataFrame, names: list[str]) -> DataFrame:

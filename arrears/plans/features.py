@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.functions import as_date, ratio, require_month_end, shift_date, utc_timestamp
+from arrears.functions import DEFAULT_RULES, Rules, as_date, ratio, require_month_end, shift_date, utc_timestamp
 from arrears.operators import history as hist
 from arrears.operators import horizon as hz
 from arrears.operators import monthly as mo
@@ -50,15 +50,16 @@ def active_between(raw: DataFrame, start, end, cleaned: bool = False) -> DataFra
     return mo.active_loans(rows if cleaned else clean_records(rows))
 
 
-def history_between(raw: DataFrame, archive: DataFrame, start=None, end=None, cleaned: bool = False) -> DataFrame:
+def history_between(raw: DataFrame, archive: DataFrame, start=None, end=None, cleaned: bool = False,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """History rows dated in [start, end] with helper columns.
 
     Reads one month more than asked (the month before ``start``), so that
     the first month's ratios and growth see their previous month."""
     lo = shift_date(start, -1) if start is not None else None
-    computed = mo.monthly_base(active_between(raw, lo, end, cleaned))
+    computed = mo.monthly_base(active_between(raw, lo, end, cleaned), rules)
     stored = in_range(archive, lo, end).where(F.col("customer_id").isNotNull())
-    h = hist.merge_history(computed, stored)
+    h = hist.merge_history(computed, stored, rules)
     if start is not None:
         h = h.where(F.col("snapshot_date") >= F.lit(as_date(start)))
     return h
@@ -71,9 +72,10 @@ def monthly_rows(raw: DataFrame, archive: DataFrame, as_of) -> DataFrame:
     return h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS)
 
 
-def horizon_history(raw: DataFrame, archive: DataFrame, as_of, months: int, cleaned: bool = False) -> DataFrame:
+def horizon_history(raw: DataFrame, archive: DataFrame, as_of, months: int, cleaned: bool = False,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     as_of = require_month_end(as_of)
-    return history_between(raw, archive, shift_date(as_of, 1 - int(months)), as_of, cleaned)
+    return history_between(raw, archive, shift_date(as_of, 1 - int(months)), as_of, cleaned, rules)
 
 
 def records(spark: SparkSession, data_dir: str, clean_path: str | None = None) -> tuple[DataFrame, bool]:
@@ -345,11 +347,12 @@ def features_12m(spark, data_dir, as_of=dft.AS_OF, out=None):
 
 # ---------------------------------------------------------------- the batch
 
-def all_horizons(spark, data_dir, as_of=dft.AS_OF, clean_path: str | None = None) -> DataFrame:
+def all_horizons(spark, data_dir, as_of=dft.AS_OF, clean_path: str | None = None,
+                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All 164 published features for D, one row per customer, from one scan
     of 13 months and one aggregation."""
     raw, cleaned = records(spark, data_dir, clean_path)
-    h = horizon_history(raw, dft.archive(spark, data_dir), as_of, 12, cleaned)
+    h = horizon_history(raw, dft.archive(spark, data_dir), as_of, 12, cleaned, rules)
     return hz.all_horizons(h, as_of)
 
 
@@ -358,7 +361,7 @@ TABLES = (("monthly", "monthly", None), ("3m", "features_3m", 3), ("6m", "featur
 
 
 def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None,
-                 clean_path: str | None = None) -> DataFrame:
+                 clean_path: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole batch for D: the monthly table and the four horizon tables,
     each replacing D in its stored table. Returns the rows written per table.
 
@@ -370,7 +373,7 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None,
     archive = dft.archive(spark, data_dir)
     out = out or dft.output_root(spark, data_dir)
     with _scratch(spark, out) as keep:
-        h = keep(horizon_history(raw, archive, as_of, 12, cleaned))
+        h = keep(horizon_history(raw, archive, as_of, 12, cleaned, rules))
         monthly = h.where((F.col("_src") == 0) & (F.col("snapshot_date") == F.lit(as_of))).select(*MONTHLY_COLUMNS)
         replace_snapshot(monthly, _store(spark, out, "monthly"), as_of)
         wide = keep(hz.all_horizons(h, as_of))
@@ -383,11 +386,13 @@ def run_snapshot(spark, data_dir, as_of=dft.AS_OF, out: str | None = None,
     return spark.createDataFrame(counts, "table_name string, snapshot_date date, row_count bigint")
 
 
-def publish_dates(spark, data_dir, dates=None, out: str | None = None, clean_path: str | None = None) -> DataFrame:
+def publish_dates(spark, data_dir, dates=None, out: str | None = None, clean_path: str | None = None,
+                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace the listed month-ends (default: all with clean records, and those
     between) in the monthly and the four horizon tables, and return the rows
     each table now holds per date. Dates without rows are cleared, others left
-    alone. All dates come from one history and one windowed pass."""
+    alone. Dates up to a year apart come from one history and one windowed pass.
+    ``rules`` replace the default zero replacement and growth rate."""
     from arrears.operators.backfill import rolling_horizons
     raw, cleaned = records(spark, data_dir, clean_path)
     if dates is None:
@@ -400,19 +405,32 @@ def publish_dates(spark, data_dir, dates=None, out: str | None = None, clean_pat
     counts = []
     if not dates:
         return spark.createDataFrame([], "table_name string, snapshot_date date, row_count bigint")
-    with _scratch(spark, out) as keep:
-        h = keep(history_between(raw, dft.archive(spark, data_dir), shift_date(dates[0], -11), dates[-1], cleaned))
-        listed = F.col("snapshot_date").isin(dates)
-        wide = keep(rolling_horizons(h, dates[0], dates[-1]).where(listed))
-        for label, name, months in TABLES:
-            rows = hz.horizon_table(wide, months) if months else h.where(
-                listed & (F.col("_src") == 0)).select(*MONTHLY_COLUMNS)
-            replace_months(rows, _store(spark, out, name), dates)
-            found = dict(rows.groupBy("snapshot_date").count().collect())
-            counts += [(label, d, found.get(d, 0)) for d in dates]
+    archive = dft.archive(spark, data_dir)
+    for group in near_dates(dates):
+        with _scratch(spark, out) as keep:
+            h = keep(history_between(raw, archive, shift_date(group[0], -11), group[-1], cleaned, rules))
+            listed = F.col("snapshot_date").isin(group)
+            wide = keep(rolling_horizons(h, group[0], group[-1]).where(listed))
+            for label, name, months in TABLES:
+                rows = hz.horizon_table(wide, months) if months else h.where(
+                    listed & (F.col("_src") == 0)).select(*MONTHLY_COLUMNS)
+                replace_months(rows, _store(spark, out, name), group)
+                found = dict(rows.groupBy("snapshot_date").count().collect())
+                counts += [(label, d, found.get(d, 0)) for d in group]
     return spark.createDataFrame(counts, "table_name string, snapshot_date date, row_count bigint")
 
 
+def near_dates(dates: list[_dt.date], months: int = 12) -> list[list[_dt.date]]:
+    """Sorted month-ends in groups whose windows of ``months`` overlap, so that a gap of years is never read."""
+    groups: list[list[_dt.date]] = []
+    for d in dates:
+        if groups and d <= shift_date(groups[-1][-1], months):
+            groups[-1].append(d)
+        else:
+            groups.append([d])
+    return groups
+
+
 def backfill(spark, data_dir, start=_dt.date(2019, 1, 31), end=_dt.date(2024, 12, 31),
              horizons=(3, 6, 9, 12), clean_path: str | None = None) -> DataFrame:
     """All horizons for every month-end in [start, end] at once.
