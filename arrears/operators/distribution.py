@@ -105,6 +105,13 @@ def feature_drift(rows: DataFrame, base, keep: Keep) -> DataFrame:
     return compared.groupBy("snapshot_date", "feature", "customers", "missing").agg(F.sum((q - p) * F.log(q / p)).alias("psi"))
 
 
+def differs(a: Column, b: Column) -> Column:
+    """Whether two values differ by more than rounding; two NULLs are equal, NULL and a value are not."""
+    a, b = a.cast("double"), b.cast("double")
+    near = F.abs(a - b) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+    return F.when(a.isNull() | b.isNull(), a.isNull() != b.isNull()).otherwise(~near)
+
+
 def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
     """Per ``as_of_date`` and feature: ``customers`` now, those ``added`` since and those whose value has ``changed``.
 
@@ -112,10 +119,8 @@ def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
     aggregation compares all features; rows are never multiplied by feature.
     """
     def changed(code: str) -> Column:
-        a, b = F.col(f"now.{code}").cast("double"), F.col(f"then.{code}").cast("double")
-        near = F.abs(a - b) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
-        return F.when(F.col("then.customer_id").isNull(), 0).when(a.isNull() | b.isNull(), (a.isNull() != b.isNull()).cast("int")).otherwise(
-            (~near).cast("int"))
+        known = F.col("then.customer_id").isNotNull()
+        return (known & differs(F.col(f"now.{code}"), F.col(f"then.{code}"))).cast("int")
 
     both = current.alias("now").join(published.alias("then"), (F.col("now.customer_id") == F.col("then.customer_id"))
                                      & (F.col("now.as_of_date") == F.col("then.as_of_date")), "left")

@@ -21,7 +21,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.functions import DEFAULT_RULES, Rules, as_date, ratio, require_month_end, shift_date, utc_timestamp
+from arrears.functions import (
+    DEFAULT_RULES,
+    Rules,
+    as_date,
+    month_ends,
+    ratio,
+    require_month_end,
+    shift_date,
+    utc_timestamp,
+)
 from arrears.operators import history as hist
 from arrears.operators import horizon as hz
 from arrears.operators import monthly as mo
@@ -36,8 +45,10 @@ from arrears.sources import (
     read_store,
     replace_months,
     replace_snapshot,
+    retired_months,
     write_partitioned,
 )
+from arrears.sources.snapshots import valid_record
 from arrears.sources.store import partition_path, path_exists, scratch_tables
 
 
@@ -65,10 +76,11 @@ def history_between(raw: DataFrame, archive: DataFrame, start=None, end=None, cl
     return h
 
 
-def monthly_rows(raw: DataFrame, archive: DataFrame, as_of) -> DataFrame:
+def monthly_rows(raw: DataFrame, archive: DataFrame, as_of, cleaned: bool = False,
+                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 34-column monthly rows of one as-of month-end."""
     as_of = require_month_end(as_of)
-    h = history_between(raw, archive, as_of, as_of)
+    h = history_between(raw, archive, as_of, as_of, cleaned, rules)
     return h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS)
 
 
@@ -78,6 +90,17 @@ def horizon_history(raw: DataFrame, archive: DataFrame, as_of, months: int, clea
     return history_between(raw, archive, shift_date(as_of, 1 - int(months)), as_of, cleaned, rules)
 
 
+def inputs(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame, bool]:
+    """Loan records, stored monthly rows, and whether the records are clean already.
+
+    They come from the data folder, or from ``store``: a folder with ingested
+    records and the monthly history, which stands in for retired months."""
+    if store is None:
+        return dft.loans(spark, data_dir), dft.archive(spark, data_dir), False
+    return (read_store(spark, f"{store}/clean_records", LOAN_SCHEMA),
+            read_store(spark, f"{store}/monthly_history", MONTHLY_SCHEMA), True)
+
+
 def records(spark: SparkSession, data_dir: str, clean_path: str | None = None) -> tuple[DataFrame, bool]:
     """The loan records to build from: the ingested clean store when given
     (partitioned by month, already deduplicated), else the raw table."""
@@ -170,13 +193,14 @@ def month_over_month(spark, data_dir, as_of=dft.AS_OF):
 
 # ---------------------------------------------------------------- monthly table and history
 
-def monthly_features(spark, data_dir, as_of=dft.AS_OF, out: str | None = None) -> DataFrame:
+def monthly_features(spark, data_dir, as_of=dft.AS_OF, out: str | None = None, store: str | None = None,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compute the monthly table for D, replace D in the stored monthly
-    table and return the stored rows of D."""
+    table and return the stored rows of D. ``store``: see ``inputs``."""
     as_of = require_month_end(as_of)
     path = _store(spark, out, "monthly", data_dir)
-    rows = monthly_rows(dft.loans(spark, data_dir), dft.archive(spark, data_dir), as_of)
-    replace_snapshot(rows, path, as_of)
+    raw, archive, cleaned = inputs(spark, data_dir, store)
+    replace_snapshot(monthly_rows(raw, archive, as_of, cleaned, rules), path, as_of)
     return read_month(spark, path, as_of, MONTHLY_SCHEMA)
 
 
@@ -202,15 +226,17 @@ def upsert_history(computed: DataFrame, path: str, keep: Callable[[DataFrame], D
 def merge_monthly_history(spark, data_dir, out: str | None = None) -> DataFrame:
     """Upsert the monthly rows of every month with records into the stored
     history and return it. The archive seeds a history that does not exist yet;
-    stored months that neither input holds stay as they are."""
+    stored months that neither input holds, and retired ones, stay as they are."""
     path = _store(spark, out, "monthly_history", data_dir)
     archive = dft.archive(spark, data_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         write_partitioned(hist.one_row_per_key(archive), path)
     out = out or dft.output_root(spark, data_dir)
     h = history_between(dft.loans(spark, data_dir), archive)
+    retired = retired_months(spark, _store(spark, out, "clean_records"))
     with _scratch(spark, out) as keep:
-        upsert_history(keep(h.where(F.col("_src") == 0).select(*MONTHLY_COLUMNS)), path, keep)
+        rows = h.where((F.col("_src") == 0) & ~F.col("snapshot_date").isin(retired)).select(*MONTHLY_COLUMNS)
+        upsert_history(keep(rows), path, keep)
     return read_store(spark, path, MONTHLY_SCHEMA)
 
 
@@ -318,31 +344,34 @@ def horizon_features(spark, data_dir, as_of=dft.AS_OF, months=dft.WINDOW_MONTHS)
     return _window_job(spark, data_dir, as_of, months, hz.horizon_features)
 
 
-def publish_features(spark, data_dir, months: int, as_of=dft.AS_OF, out: str | None = None) -> DataFrame:
+def publish_features(spark, data_dir, months: int, as_of=dft.AS_OF, out: str | None = None,
+                     store: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compute one horizon table for D, replace D in its stored table and
-    return the stored rows of D."""
+    return the stored rows of D. ``store``: see ``inputs``."""
     as_of = require_month_end(as_of)
-    table = hz.publish_horizon(_window_job(spark, data_dir, as_of, months, hz.horizon_features), months)
+    raw, archive, cleaned = inputs(spark, data_dir, store)
+    h = horizon_history(raw, archive, as_of, months, cleaned, rules)
+    table = hz.publish_horizon(hz.horizon_features(h, as_of, months), months)
     path = _store(spark, out, f"features_{int(months)}m", data_dir)
     replace_snapshot(table, path, as_of)
     schema = table.schema
     return read_month(spark, path, as_of, schema)
 
 
-def features_3m(spark, data_dir, as_of=dft.AS_OF, out=None):
-    return publish_features(spark, data_dir, 3, as_of, out)
+def features_3m(spark, data_dir, as_of=dft.AS_OF, out=None, store=None, rules=DEFAULT_RULES):
+    return publish_features(spark, data_dir, 3, as_of, out, store, rules)
 
 
-def features_6m(spark, data_dir, as_of=dft.AS_OF, out=None):
-    return publish_features(spark, data_dir, 6, as_of, out)
+def features_6m(spark, data_dir, as_of=dft.AS_OF, out=None, store=None, rules=DEFAULT_RULES):
+    return publish_features(spark, data_dir, 6, as_of, out, store, rules)
 
 
-def features_9m(spark, data_dir, as_of=dft.AS_OF, out=None):
-    return publish_features(spark, data_dir, 9, as_of, out)
+def features_9m(spark, data_dir, as_of=dft.AS_OF, out=None, store=None, rules=DEFAULT_RULES):
+    return publish_features(spark, data_dir, 9, as_of, out, store, rules)
 
 
-def features_12m(spark, data_dir, as_of=dft.AS_OF, out=None):
-    return publish_features(spark, data_dir, 12, as_of, out)
+def features_12m(spark, data_dir, as_of=dft.AS_OF, out=None, store=None, rules=DEFAULT_RULES):
+    return publish_features(spark, data_dir, 12, as_of, out, store, rules)
 
 
 # ---------------------------------------------------------------- the batch
@@ -393,19 +422,24 @@ def publish_dates(spark, data_dir, dates=None, out: str | None = None, clean_pat
     each table now holds per date. Dates without rows are cleared, others left
     alone. Dates up to a year apart come from one history and one windowed pass.
     ``rules`` replace the default zero replacement and growth rate."""
-    from arrears.operators.backfill import rolling_horizons
     raw, cleaned = records(spark, data_dir, clean_path)
-    if dates is None:
-        valid = raw if cleaned else clean_records(raw)
-        dates = valid.select(F.explode(F.expr(
-            "transform(sequence(trunc(min(snapshot_date), 'MM'), max(snapshot_date), interval 1 month), x -> last_day(x))"
-        ))).toPandas().iloc[:, 0].tolist()
+    dates = record_months(raw) if dates is None else dates
+    return publish_rows(raw, dft.archive(spark, data_dir), dates, out or dft.output_root(spark, data_dir), cleaned, rules)
+
+
+def record_months(raw: DataFrame) -> list[_dt.date]:
+    """Every month-end from the first to the last with usable records."""
+    first, last = raw.where(valid_record()).agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    return month_ends(first, last) if first else []
+
+
+def publish_rows(raw: DataFrame, archive: DataFrame, dates, out: str, cleaned: bool = False,
+                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``publish_dates`` from given records and archive."""
+    from arrears.operators.backfill import rolling_horizons
+    spark = raw.sparkSession
     dates = sorted({require_month_end(d) for d in dates})
-    out = out or dft.output_root(spark, data_dir)
     counts = []
-    if not dates:
-        return spark.createDataFrame([], "table_name string, snapshot_date date, row_count bigint")
-    archive = dft.archive(spark, data_dir)
     for group in near_dates(dates):
         with _scratch(spark, out) as keep:
             h = keep(history_between(raw, archive, shift_date(group[0], -11), group[-1], cleaned, rules))

@@ -1,6 +1,7 @@
 """Readers of the input tables and the partitioned feature store."""
 
 from arrears.sources.schemas import (
+    ALERT_SCHEMA,
     HORIZON_CODES,
     HORIZON_FEATURES,
     HORIZON_NAMES,
@@ -27,8 +28,10 @@ from arrears.sources.snapshots import (
 from arrears.sources.store import (
     append_new_records,
     read_month,
+    read_retired,
     read_store,
     replace_months,
     replace_snapshot,
+    retired_months,
     write_partitioned,
 )

@@ -60,6 +60,8 @@ RUN_LOG_SCHEMA = _schema(
     "phase string, logged_at timestamp, detail string"
 )
 
+ALERT_SCHEMA = _schema("customer_id bigint, snapshot_date date, threshold int, dpd int, known_at timestamp")
+
 QUARANTINE_SCHEMA = _schema("record_id bigint, snapshot_date date, customer_id bigint, reason string")
 
 # Trailing-window features under horizon-neutral names, in published order,

@@ -6,6 +6,9 @@ so other months are never rewritten, an empty result clears the month, and a
 rerun leaves the table as it was. Appending records is made idempotent by
 skipping record_ids already stored in the months being written, which also
 makes a replayed (partly written) batch safe.
+
+Records of old months can be retired once their features are stored. The store
+remembers those months, and no writer brings their records back.
 """
 
 from __future__ import annotations
@@ -88,21 +91,36 @@ def replace_months(df: DataFrame, path: str, months: list[_dt.date]) -> None:
             df.where(F.lit(False)).drop("snapshot_date").write.mode("overwrite").parquet(partition_path(path, m))
 
 
+RETIRED_SCHEMA = T.StructType([T.StructField("snapshot_date", T.DateType()), T.StructField("records", T.LongType()),
+                               T.StructField("customers", T.LongType())])
+
+
+def read_retired(spark: SparkSession, path: str) -> DataFrame:
+    """The months whose records were removed from the record store at ``path``, with their numbers of records and customers."""
+    return read_store(spark, f"{path.rstrip('/')}/_retired", RETIRED_SCHEMA)
+
+
+def retired_months(spark: SparkSession, path: str) -> list[_dt.date]:
+    return sorted(r.snapshot_date for r in read_retired(spark, path).collect())
+
+
 def append_new_records(batch: DataFrame, path: str, key: str = "record_id") -> int:
     """Append rows whose ``key`` is not stored yet; return the number of months touched.
 
-    Repeats inside ``batch`` are dropped. Only the months present in the
+    Repeats inside ``batch`` and records of retired months are dropped. Only the months present in the
     batch are read back (static partition pruning), so the cost follows the
     batch, not the size of the store. Rows are gathered by month before the
     write, so files follow the data and not the number of tasks.
     """
     spark = batch.sparkSession
-    months = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+    retired = set(retired_months(spark, path))
+    months = [r[0] for r in batch.select("snapshot_date").distinct().collect() if r[0] not in retired]
     if not months:
         return 0
-    fresh = batch.dropDuplicates([key])
+    fresh = batch.where(F.col("snapshot_date").isin(months)).dropDuplicates([key])
     if path_exists(spark, path):
-        stored = (spark.read.option("basePath", path).parquet(path)
+        # With the batch's schema, since a stopped first write leaves a folder without files to infer one from.
+        stored = (spark.read.schema(batch.schema).option("basePath", path).parquet(path)
                   .where(F.col("snapshot_date").isin(months)).select(key))
         fresh = fresh.join(stored, key, "left_anti")
     fresh.hint("rebalance", F.col("snapshot_date")).write.mode("append").partitionBy("snapshot_date").parquet(path)

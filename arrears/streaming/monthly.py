@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions import shift_date
-from arrears.sources import LOAN_SCHEMA, MONTHLY_COLUMNS, read_store, replace_months
+from arrears.sources import LOAN_SCHEMA, MONTHLY_COLUMNS, MONTHLY_SCHEMA, read_store, replace_months, retired_months
 from arrears.sources.snapshots import valid_record
 
 
@@ -33,8 +33,16 @@ def refresh_months(batch: DataFrame, clean_path: str, archive: DataFrame, monthl
     if not touched:
         return []
     targets, read = affected_months(touched)
+    # Retired months have no records left: their stored rows stay, and the months after them read these.
+    retired = retired_months(spark, clean_path)
+    targets = [m for m in targets if m not in retired]
+    if not targets:
+        return []
     wanted = F.col("snapshot_date").isin(read)
     stored = read_store(spark, clean_path, LOAN_SCHEMA).where(wanted)
+    if retired:
+        old = read_store(spark, monthly_path, MONTHLY_SCHEMA).where(F.col("snapshot_date").isin(retired))
+        archive = old.unionByName(archive.join(old.select("customer_id", "snapshot_date"), ["customer_id", "snapshot_date"], "left_anti"))
     h = history_between(stored, archive.where(wanted), targets[0], targets[-1], cleaned=True)
     rows = (h.where((F.col("_src") == 0) & F.col("snapshot_date").isin(targets))
             .select(*MONTHLY_COLUMNS))
