@@ -90,11 +90,11 @@ def in_id_ranges(df: DataFrame, column: str, starts: np.ndarray, with_next: bool
 
 
 def slices(frames: Iterator[pd.DataFrame], chars: int, column: str = "text") -> Iterator[pd.DataFrame]:
-    """The same rows in frames of about ``chars`` characters, so that memory follows text, not row counts."""
+    """The same rows in frames of about ``chars`` characters and at most 32768 rows, so that memory follows text."""
     for frame in frames:
         if len(frame) == 0:
             continue
-        ends = frame[column].str.len().fillna(0).cumsum().to_numpy() // chars
+        ends = frame[column].str.len().fillna(0).cumsum().to_numpy() // chars + np.arange(len(frame)) // 32_768
         for start, stop in pairwise_edges(ends):
             yield frame.iloc[start:stop]
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.common import LOWEST_ID, id_order, new_folder, slices
+from arrears.llm.common import LOWEST_ID, id_order, new_folder, settle, slices
 
 #: Digits, letters and everything beyond ASCII belong to words; the rest separates them.
 _FOLD = bytes(ord(chr(b).lower()) if b < 0x80 and chr(b).isalnum() else b if b >= 0x80 else 0x20 for b in range(256))
@@ -120,7 +120,7 @@ def windows_of(items: list[tuple], length: int) -> dict[tuple[int, ...], set[str
 
 
 def find_passages(index: DataFrame, items: list[tuple], length: int = 10, slop: int = 0) -> DataFrame:
-    """Per document of ``index``: ``place``, ``doc_id``, ``n_words``, ``items``, ``spans``.
+    """Per document of ``index``: ``shard`` and ``at`` (its place there), ``doc_id``, ``n_words``, ``items``, ``spans``.
 
     ``items`` are (id, text) pairs, few enough for every executor to hold;
     ``spans`` are the [start, stop) word ranges that windows of them cover.
@@ -149,12 +149,12 @@ def find_passages(index: DataFrame, items: list[tuple], length: int = 10, slop:
                     own.setdefault("items", set()).update(owners)
                     own.setdefault("spans", []).append((start - int(begins[doc]), start - int(begins[doc]) + len(phrase)))
         return pd.DataFrame({
-            "place": (int(header["shard"]) << 24) + np.arange(len(ends)), "doc_id": header["doc_ids"],
+            "shard": int(header["shard"]), "at": np.arange(len(ends)), "doc_id": header["doc_ids"],
             "n_words": ends - begins, "items": [sorted(h.get("items", ())) for h in hits],
             "spans": [joined(h.get("spans", [])) for h in hits]})
 
     return needed.groupBy("shard").applyInPandas(
-        search, "place long, doc_id long, n_words long, items array<string>, spans array<struct<start:int,stop:int>>")
+        search, "shard long, at long, doc_id long, n_words long, items array<string>, spans array<struct<start:int,stop:int>>")
 
 
 def joined(spans: list[tuple[int, int]]) -> list[dict]:
@@ -176,14 +176,16 @@ def covered(spans: Column) -> Column:
         F.greatest(s["upto"], x["stop"]).alias("upto")))["words"]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, block: int = 20_000,
+def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, block: int = 10_000_000,
                   folder: str | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items``, ``contaminated``.
 
     A word is hit if an occurrence of a benchmark window covers it. The index
     of all documents is built once, in ``folder`` (default: a new one in shared
-    storage); the benchmark (``item_id``, ``text``) is looked up in blocks of
-    about ``block`` items, so neither side is bound in size. Null texts have no
+    storage). The benchmark (``item_id``, ``text``) is looked up in blocks of
+    about ``block`` characters, one after the other, and the matches of each are
+    stored before the next is read. So the driver holds one block at a time; only
+    a single item must fit there whole. Null texts have no
     words, null item ids count as the empty id, repeated document rows are
     reported each for itself, and other columns are ignored.
     """
@@ -191,15 +193,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, block
     folder = folder or new_folder(spark, "postings")
     build_index(docs, folder)
     index = spark.read.parquet(folder)
-    blocks = -(-benchmark.count() // block)
-    parts = [find_passages(index, [tuple(r) for r in benchmark.select("item_id", "text").where(
-        F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))) == k).collect()], length)
-        for k in range(max(1, blocks))]
+    blocks = (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // block + 1
+    parts = []
+    for k in range(blocks):
+        items = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
+        part = find_passages(index, [tuple(r) for r in items.collect()], length)
+        parts.append(settle(part) if blocks > 1 else part)
     found = parts[0]
     for part in parts[1:]:
         found = found.unionAll(part)
     if len(parts) > 1:
-        found = found.groupBy("place", "doc_id", "n_words").agg(
+        found = found.groupBy("shard", "at", "doc_id", "n_words").agg(
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
             F.flatten(F.collect_list("spans")).alias("spans"))
     return found.select(F.expr(f"nullif(doc_id, {LOWEST_ID})").alias("doc_id"), "n_words", covered(F.col("spans")).alias("n_hit"),

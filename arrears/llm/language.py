@@ -66,7 +66,7 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE) -> pd.DataFrame:
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, 2_000_000):
+        for frame in slices(frames, 1_000_000):
             names, number = np.unique(frame["lang"].to_numpy(str), return_inverse=True)
             hashes, which = grams(frame["text"].tolist())
             lang, gram, n = counted(hashes, number[which])
@@ -114,7 +114,7 @@ def detect(docs: DataFrame, profiles: pd.DataFrame, length: int = PROFILE) -> Da
         texts = column.fillna("")
         if not names:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        parts = [predict(f["text"].tolist()) for f in slices(iter([texts.to_frame("text")]), 2_000_000)]
+        parts = [predict(f["text"].tolist()) for f in slices(iter([texts.to_frame("text")]), 1_000_000)]
         return pd.concat(parts, ignore_index=True)
 
     return (docs.drop("lang_pred", "score").withColumn("_found", udf(F.col("text")))

@@ -171,7 +171,10 @@ def grouped(docs: DataFrame, similarity: float, n: int, recall: float, rows: int
     keyed = classes.select("content", F.explode("keys").alias("key"))
     hubs = settle(keyed.groupBy("key").agg(F.min("content").alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"))
-    candidates = connected(keyed.join(hubs, "key").select(F.col("hub").alias("a"), F.col("content").alias("b")))
+    # A class is linked to its lowest hub, and that one to the class's other hubs: few links even in a large group.
+    own = settle(keyed.join(hubs, "key").groupBy("content").agg(F.min("hub").alias("a"), F.collect_set("hub").alias("others")))
+    candidates = connected(own.select("a", F.col("content").alias("b")).unionAll(
+        own.select("a", F.explode("others").alias("b")).distinct()))
     members = candidates.join(classes, F.col("node") == F.col("content")).select("node", "group", F.col("text_first.row").alias("row"))
     checked = settle(check_groups(texts, members, similarity, n, block))
     links = checked.groupBy(F.col("node").alias("content")).agg(F.sum("links").alias("n_links"))

@@ -101,7 +101,7 @@ def test_benchmark_passages(docs, empty, spark):
     words = PASSAGE.split()
     items = spark.createDataFrame([(1, " ".join(words[5:30])), (2, None), (3, " ".join(words[40:44]).upper()), (4, "no such words")],
                                   "item_id long, text string")
-    for block in (20_000, 1):
+    for block in (10_000_000, 2_000):
         got = {r.doc_id: r for r in decontaminate.contamination(docs, items, block=block).collect()}
         assert {k for k, r in got.items() if r.contaminated} == {22, 23}
         assert (got[22].n_hit, got[22].items, got[24].n_words) == (29, ["1", "3"], 0)
