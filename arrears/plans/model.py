@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from arrears.functions import require_month_end, shift_date
 from arrears.operators import horizon as hz
 from arrears.operators import model as md
+from arrears.operators import training as tr
+from arrears.operators.backfill import rolling_horizons
 from arrears.plans import defaults as dft
 from arrears.plans.features import history_between, horizon_history
+from arrears.sources import clean_records
 
 TRAIN_AS_OF = _dt.date(2022, 6, 30)
 SCORE_AS_OF = _dt.date(2023, 6, 30)
@@ -39,3 +42,10 @@ def default_risk_model(spark: SparkSession, data_dir: str, train_as_of=TRAIN_AS_
     model = md.fit_default_model(train)
     train.unpersist()
     return md.score(model, _labelled(raw, archive, score_as_of))
+
+
+def loan_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every new loan facility with the 164 features known when it was paid out, and whether it defaulted within a year."""
+    raw = dft.loans(spark, data_dir)
+    published = rolling_horizons(history_between(raw, dft.archive(spark, data_dir)))
+    return tr.features_before(tr.new_loans(clean_records(raw)), published)
