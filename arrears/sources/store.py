@@ -65,7 +65,8 @@ def replace_snapshot(df: DataFrame, path: str, as_of: str | _dt.date) -> None:
 
     Only rows of ``df`` dated ``as_of`` are written. The month's folder is
     overwritten as a whole, so the month is cleared even when ``df`` is empty,
-    and other months are not touched.
+    and other months are not touched. A write that fails midway can leave the
+    month empty until the job runs again.
     """
     as_of = as_date(as_of)
     rows = df.where(F.col("snapshot_date") == F.lit(as_of)).drop("snapshot_date")

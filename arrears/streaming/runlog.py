@@ -3,7 +3,8 @@
 A streaming aggregation keeps one small state row per (as-of date, run):
 its error flag and the time its final step ended. After every micro-batch
 the complete aggregate is reduced to one status row per date and the status
-table is overwritten, so readers always see a consistent table.
+table is overwritten. A reader that comes during the write may find the
+table missing or changed, and should read again.
 """
 
 from __future__ import annotations
