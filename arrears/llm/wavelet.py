@@ -16,10 +16,13 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +45,8 @@ class WordEncoder:
     words' ids in a row. A run of letters is one piece to the tokenizer, also
     when punctuation follows, so both are looked up separately. Letters up to
     U+00FF need no normalization but lower case, so such a run goes straight to
-    the tokenizer's model. At most ``keep`` words and as many pieces are remembered.
+    the tokenizer's model. At most ``keep`` words and as many pieces are remembered,
+    their ids as bytes, which Python's garbage collector need not visit.
     """
 
     def __init__(self, path: str, keep: int = 300_000):
@@ -51,70 +55,70 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.keep = keep
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[bytes, int] = {}
+        """Forget all words, and the pieces too if there are too many."""
+        self.number: dict[str, int] = {}
         if len(self.pieces) > self.keep:
             self.pieces.clear()
-        self.flat: list[np.ndarray] = []
         self.sizes = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def piece(self, letters: str) -> list[int]:
+    def release(self) -> None:
+        """Give back the memory of all that was remembered."""
+        self.pieces.clear()
+        self.clear()
+
+    def piece(self, letters: str) -> bytes:
         ids = self.pieces.get(letters)
         if ids is None:
             seen = letters if letters.isascii() else letters.encode().decode("latin-1").translate(VISIBLE)
-            ids = [t.id for t in self.model.tokenize(seen)]
+            ids = array("I", [t.id for t in self.model.tokenize(seen)]).tobytes()
             self.pieces[letters] = ids
         return ids
 
-    def whole(self, word: str) -> list[int]:
+    def whole(self, word: str) -> bytes:
         ids = self.pieces.get(word)
         if ids is None:
-            ids = self.pieces[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = self.pieces[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return ids
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: list[str]) -> None:
         ids, sizes = [], []
         for word in words:
-            text = word.decode()
-            core = text.rstrip(MARKS)
+            core = word.rstrip(MARKS)
             if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
                 own = self.piece(core.lower())
-                if len(core) < len(text):
-                    own = own + self.whole(text[len(core):])
+                if len(core) < len(word):
+                    own = own + self.whole(word[len(core):])
             else:
-                own = self.whole(text)
+                own = self.whole(word)
             self.number[word] = len(self.number)
-            ids += own
-            sizes.append(len(own))
-        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+            ids.append(own)
+            sizes.append(len(own) // 4)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
         self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, texts: Iterable[str], end: int | None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text; ``end`` is added to each text."""
-        words, counts = [], []
-        for text in texts:
-            own = text.encode().split()
-            words += own
-            counts.append(len(own))
-        new = set(words).difference(self.number)
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()  # white space at a text's edge adds an empty word, which has no ids
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.number]
         if len(self.number) + len(new) > self.keep and self.number:
             self.clear()
-            new = set(words)
+            new = distinct
         if new:
-            self.learn(list(new))
-        which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[which] if len(which) else which
+            self.learn(new)
+        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        sizes = self.sizes[which]
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        shift = np.repeat(self.starts[which] - ends + sizes, sizes) if total else np.zeros(0, np.int64)
-        flat = self.ids[shift + np.arange(total)]
-        word_ends = np.cumsum(counts)
-        text_ends = np.concatenate([[0], ends])[word_ends].astype(np.int64)
+        flat = self.ids[np.repeat(self.starts[which] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        text_ends = np.append(0, ends)[split.offsets.to_numpy()[1:]]
         lengths = np.diff(text_ends, prepend=0)
         if end is not None:
             flat = np.insert(flat, text_ends, end)
@@ -262,7 +266,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(tokenizer)
         ids, lengths, tokens, held = [], [], [], 0
-        for frame in slices(frames, 1_000_000):
+        for frame in slices(frames, 4_000_000):
             flat, sizes = encoder.encode(frame["text"].fillna(""), end_id)
             ids.append(frame["_key"].to_numpy())
             lengths.append(sizes)
@@ -271,6 +275,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
             if held >= shard_tokens:
                 yield pd.DataFrame({"content": [pack(*map(np.concatenate, (ids, lengths, tokens)))]})
                 ids, lengths, tokens, held = [], [], [], 0
+        encoder.release()  # the worker lives on and may serve other jobs
         if ids:
             yield pd.DataFrame({"content": [pack(*map(np.concatenate, (ids, lengths, tokens)))]})
 
@@ -283,7 +288,7 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 
 def encoder_for(path: str) -> WordEncoder:
-    """One encoder for each Python worker, so that later tasks find its words."""
+    """One encoder for each Python worker, so that later tasks need not read the file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
