@@ -8,8 +8,10 @@ below it to its own running counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from arrears.sources.schemas import HORIZON_CODES, MONTHLY_FEATURES
 
 #: The 164 published features by code: monthly ones, then those of the 3, 6, 9 and 12-month tables.
 PUBLISHED_FEATURES = [*MONTHLY_FEATURES, *(code for months in sorted(HORIZON_CODES) for code in HORIZON_CODES[months])]
+#: What identifies a row of the features.
+KEYS = ["customer_id", "snapshot_date"]
 #: Shares below this one count as this one, so that empty bins stay comparable.
 LEAST_SHARE = 0.0001
 
@@ -129,3 +133,59 @@ def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
         *[F.sum(changed(c)).alias(c) for c in PUBLISHED_FEATURES])
     return found.unpivot(["as_of_date", "customers", "added"], PUBLISHED_FEATURES, "feature", "changed").select(
         "as_of_date", "feature", "customers", "added", "changed")
+
+
+def feature_ranks(rows: DataFrame, keep: Keep) -> DataFrame:
+    """The ``KEYS`` of ``rows`` and each feature's rank among all rows, from 1; ranks of missing values are negative.
+
+    Equal values share their mean rank, and missing ones come before all others.
+    A value that a thousandth of all rows share is looked up in every task (at
+    most a thousand for each feature), so no task receives all its rows.
+    """
+    lowest = F.lit(float("-inf"))
+    values = keep(feature_values(rows, *KEYS).withColumn("value", F.coalesce("value", lowest)))
+    counted = with_counts_below(values.groupBy("feature", "value").agg(F.count("*").alias("n")), ["n"], keep)
+    rank = F.col("n_below") + (F.col("n") + 1) / 2
+    total = values.count() // len(PUBLISHED_FEATURES)
+    ranks = keep(counted.select("feature", "value", "n", F.when(F.col("value") == lowest, -rank).otherwise(rank).alias("rank")))
+    often = F.broadcast(ranks.where(F.col("n") * 1000 >= total).drop("n"))
+    rest = values.join(often, ["feature", "value"], "left_anti").join(
+        ranks.where(F.col("n") * 1000 < total).drop("n"), ["feature", "value"])
+    ranked = values.join(often, ["feature", "value"]).unionByName(rest)
+    return ranked.groupBy(*KEYS).pivot("feature", PUBLISHED_FEATURES).agg(F.first("rank"))
+
+
+def feature_redundancy(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Per pair of features of ``rows``: ``both_present`` and the ``correlation`` of their ranks.
+
+    ``rows`` have one row for each of ``KEYS``. Each task multiplies its own
+    ranks into one small table of all pairs, and these tables are added up.
+    """
+    names = sorted(PUBLISHED_FEATURES)
+    first, second = np.triu_indices(len(names))
+    ranks = None if rows.isEmpty() else keep(feature_ranks(rows, keep))
+    total = ranks.count() if ranks else 0
+
+    def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products, present = np.zeros((len(names),) * 2), np.zeros((len(names),) * 2)
+        for frame in frames:
+            rank = frame.to_numpy(float)
+            known = (rank > 0).astype(float)
+            # Ranks around their mean, as shares of all rows, so that large tables lose no digits.
+            centred = (np.abs(rank) - (total + 1) / 2) / total
+            products += centred.T @ centred
+            present += known.T @ known
+        yield pd.DataFrame({"a": first, "b": second, "product": products[first, second],
+                            "both": present[first, second].astype(np.int64)})
+
+    sums = np.zeros((len(names),) * 2)
+    both = np.zeros((len(names),) * 2, np.int64)
+    if total:
+        parts = ranks.select(*names).mapInPandas(multiply, "a int, b int, product double, both long")
+        found = parts.groupBy("a", "b").agg(F.sum("product").alias("product"), F.sum("both").alias("both")).toPandas()
+        sums[found["a"], found["b"]], both[found["a"], found["b"]] = found["product"], found["both"]
+    spread = np.sqrt(np.diag(sums))
+    pairs = [(names[a], names[b], int(both[a, b]),
+              float(np.clip(sums[a, b] / (spread[a] * spread[b]), -1, 1)) if spread[a] * spread[b] else None)
+             for a, b in zip(first.tolist(), second.tolist()) if a != b]
+    return rows.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, both_present bigint, correlation double")

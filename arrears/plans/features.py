@@ -46,6 +46,7 @@ from arrears.sources import (
     replace_months,
     replace_snapshot,
     retired_months,
+    without_erased,
     write_partitioned,
 )
 from arrears.sources.snapshots import valid_record
@@ -442,7 +443,7 @@ def publish_rows(raw: DataFrame, archive: DataFrame, dates, out: str, cleaned: b
     counts = []
     for group in near_dates(dates):
         with _scratch(spark, out) as keep:
-            h = keep(history_between(raw, archive, shift_date(group[0], -11), group[-1], cleaned, rules))
+            h = keep(without_erased(history_between(raw, archive, shift_date(group[0], -11), group[-1], cleaned, rules), out))
             listed = F.col("snapshot_date").isin(group)
             wide = keep(rolling_horizons(h, group[0], group[-1]).where(listed))
             for label, name, months in TABLES:

@@ -14,7 +14,7 @@ from arrears.operators.backfill import rolling_horizons
 from arrears.operators.distribution import differs
 from arrears.plans import defaults as dft
 from arrears.plans.features import TABLES, history_between, record_months
-from arrears.sources import MONTHLY_COLUMNS, clean_records, read_store, replace_months
+from arrears.sources import MONTHLY_COLUMNS, clean_records, read_store, replace_months, without_erased
 from arrears.sources.store import scratch_tables
 
 KEYS = ["customer_id", "snapshot_date"]
@@ -45,7 +45,7 @@ def refresh_changed_customers(spark: SparkSession, data_dir: str, since: str | _
     dates = record_months(raw)
     with scratch_tables(spark, f"{out}/_scratch") as keep:
         fresh = clean_records(raw.where(F.col("loaded_at") > utc_timestamp(since)))
-        customers = keep(fresh.select("customer_id").distinct())
+        customers = keep(without_erased(fresh.select("customer_id").distinct(), out))
         rows = clean_records(raw.join(customers, "customer_id", "left_semi"))
         archive = dft.archive(spark, data_dir).join(customers, "customer_id", "left_semi")
         history = keep(history_between(rows, archive, cleaned=True))

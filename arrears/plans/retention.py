@@ -20,6 +20,7 @@ from arrears.sources import (
     read_store,
     replace_months,
     retired_months,
+    without_erased,
     write_partitioned,
 )
 from arrears.sources.store import path_exists, scratch_tables
@@ -61,7 +62,8 @@ def retire_old_months(spark: SparkSession, data_dir: str, through=RETIRE_THROUGH
         stored = read_store(spark, history_path, MONTHLY_SCHEMA).where(F.col("snapshot_date").isin(before))
         known = stored.unionByName(archive.where(~F.col("snapshot_date").isin(before)))
         with scratch_tables(spark, f"{out}/_scratch") as keep:
-            rows = keep(history_between(records, known, cleaned=True).where(F.col("snapshot_date").isin(due)))
+            history = without_erased(history_between(records, known, cleaned=True), out)
+            rows = keep(history.where(F.col("snapshot_date").isin(due)))
             upsert_history(rows.where("_src = 0").select(*MONTHLY_COLUMNS), history_path, keep)
             expected = _digests(rows.select(*MONTHLY_COLUMNS))
             held = _digests(read_store(spark, history_path, MONTHLY_SCHEMA).where(F.col("snapshot_date").isin(due)))

@@ -27,11 +27,13 @@ from arrears.sources.snapshots import (
 )
 from arrears.sources.store import (
     append_new_records,
+    erased_customers,
     read_month,
     read_retired,
     read_store,
     replace_months,
     replace_snapshot,
     retired_months,
+    without_erased,
     write_partitioned,
 )

@@ -8,7 +8,8 @@ skipping record_ids already stored in the months being written, which also
 makes a replayed (partly written) batch safe.
 
 Records of old months can be retired once their features are stored. The store
-remembers those months, and no writer brings their records back.
+remembers those months, and no writer brings their records back. In the same
+way, the folder that holds the stored tables remembers erased customers.
 """
 
 from __future__ import annotations
@@ -55,8 +56,25 @@ def read_month(spark: SparkSession, path: str, as_of: str | _dt.date, schema: T.
     return read_store(spark, path, schema).where(F.col("snapshot_date") == F.lit(as_date(as_of)))
 
 
+def erased_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """``customer_id`` of the customers erased from the stored tables in ``folder``."""
+    return read_store(spark, f"{folder.rstrip('/')}/_erased", T.StructType([T.StructField("customer_id", T.LongType())]))
+
+
+def without_erased(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` without the rows of customers erased from the stored tables in ``folder``."""
+    if "customer_id" not in df.columns or not path_exists(df.sparkSession, f"{folder.rstrip('/')}/_erased"):
+        return df
+    return df.join(erased_customers(df.sparkSession, folder), "customer_id", "left_anti").select(*df.columns)
+
+
+def _folder_of(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0]
+
+
 def write_partitioned(df: DataFrame, path: str) -> None:
     """Write a whole table, replacing anything stored at ``path``."""
+    df = without_erased(df, _folder_of(path))
     df.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
 
 
@@ -69,7 +87,7 @@ def replace_snapshot(df: DataFrame, path: str, as_of: str | _dt.date) -> None:
     month empty until the job runs again.
     """
     as_of = as_date(as_of)
-    rows = df.where(F.col("snapshot_date") == F.lit(as_of)).drop("snapshot_date")
+    rows = without_erased(df, _folder_of(path)).where(F.col("snapshot_date") == F.lit(as_of)).drop("snapshot_date")
     rows.write.mode("overwrite").parquet(partition_path(path, as_of))
 
 
@@ -83,7 +101,7 @@ def replace_months(df: DataFrame, path: str, months: list[_dt.date]) -> None:
     months = sorted({as_date(m) for m in months})
     if not months:
         return
-    rows = df.where(F.col("snapshot_date").isin(months))
+    rows = without_erased(df, _folder_of(path)).where(F.col("snapshot_date").isin(months))
     written = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
@@ -108,7 +126,7 @@ def retired_months(spark: SparkSession, path: str) -> list[_dt.date]:
 def append_new_records(batch: DataFrame, path: str, key: str = "record_id") -> int:
     """Append rows whose ``key`` is not stored yet; return the number of months touched.
 
-    Repeats inside ``batch`` and records of retired months are dropped. Only the months present in the
+    Repeats inside ``batch`` and records of retired months and erased customers are dropped. Only the months present in the
     batch are read back (static partition pruning), so the cost follows the
     batch, not the size of the store. Rows are gathered by month before the
     write, so files follow the data and not the number of tasks.
@@ -118,7 +136,7 @@ def append_new_records(batch: DataFrame, path: str, key: str = "record_id") -> i
     months = [r[0] for r in batch.select("snapshot_date").distinct().collect() if r[0] not in retired]
     if not months:
         return 0
-    fresh = batch.where(F.col("snapshot_date").isin(months)).dropDuplicates([key])
+    fresh = without_erased(batch, _folder_of(path)).where(F.col("snapshot_date").isin(months)).dropDuplicates([key])
     if path_exists(spark, path):
         # With the batch's schema, since a stopped first write leaves a folder without files to infer one from.
         stored = (spark.read.schema(batch.schema).option("basePath", path).parquet(path)

@@ -101,3 +101,24 @@ def test_restatements_equal_one_run_for_each_date(spark, data):
                     changed += abs(float(a) - float(b)) > 1e-9 * max(1, abs(float(a)), abs(float(b)))
             assert (got[d, name].customers, got[d, name].added, got[d, name].changed) == (
                 len(now), len(now.keys() - then.keys()), changed), (d, name)
+
+
+def test_redundancy_equals_correlated_ranks(spark, data, wide):
+    ranks = wide[ds.PUBLISHED_FEATURES].astype(float).fillna(-np.inf).rank()
+    known = wide[ds.PUBLISHED_FEATURES].notna()
+    got = {(r.feature_a, r.feature_b): r for r in mn.feature_redundancy(spark, data).collect()}
+    names = sorted(ds.PUBLISHED_FEATURES)
+    assert set(got) == {(a, b) for i, a in enumerate(names) for b in names[i + 1:]}
+    expected, both = ranks.corr(), known.astype(int).T @ known.astype(int)
+    for (a, b), r in got.items():
+        assert r.both_present == both.loc[a, b]
+        if ranks[a].nunique() == 1 or ranks[b].nunique() == 1:
+            assert r.correlation is None
+        else:
+            assert r.correlation == pytest.approx(expected.loc[a, b], abs=1e-9)
+
+
+def test_redundancy_without_rows(spark):
+    empty = spark.createDataFrame([], "customer_id long, snapshot_date date, " + ", ".join(f"{c} double" for c in ds.PUBLISHED_FEATURES))
+    rows = ds.feature_redundancy(empty, lambda df: df).collect()
+    assert len(rows) == 164 * 163 // 2 and {(r.both_present, r.correlation) for r in rows} == {(0, None)}
