@@ -15,14 +15,19 @@ def features_before(events: DataFrame, published: DataFrame, date: str = "event_
 
     Features are month-end rows. Each is copied to the months without a newer one,
     so events find theirs by an equal customer and month: no range join, and the
-    events of one large customer spread over its months.
+    events of one large customer spread over its months. Only months that have
+    events of the customer get a copy, so few of the wide rows move.
     """
     last = events.agg(F.max(month_index(date))).first()[0] or 0
     newer = F.lead("_m").over(Window.partitionBy("customer_id").orderBy("_m"))
+    # One row per customer with at most one number for each calendar month.
+    wanted = events.groupBy("customer_id").agg(F.collect_set(month_index(date) - 1).alias("_months"))
     features = (published.select("customer_id", F.col("snapshot_date").alias("features_date"), *PUBLISHED_FEATURES)
                 .withColumn("_m", month_index("features_date")).where(F.col("_m") < last)
                 .withColumn("_upto", F.coalesce(newer, F.lit(last)) - 1)
-                .withColumn("_month", F.explode(F.sequence("_m", "_upto"))).drop("_m", "_upto"))
+                .join(wanted, "customer_id")
+                .withColumn("_month", F.explode(F.filter("_months", lambda m: m.between(F.col("_m"), F.col("_upto")))))
+                .drop("_m", "_upto", "_months"))
     # The last month-end before a date is that of the month before.
     return events.withColumn("_month", month_index(date) - 1).join(features, ["customer_id", "_month"], "left").drop("_month")
 

@@ -21,6 +21,14 @@ def test_features_before_equals_looking_back(spark):
         assert (r.features_date, r.d9) == ((max(earlier), held[r.customer_id, max(earlier)]) if earlier else (None, None))
 
 
+def test_only_months_with_events_get_features(spark):
+    published = spark.createDataFrame([(1, D(2000, 1, 31), 1.0)], "customer_id long, snapshot_date date, d9 double")
+    published = published.select("*", *[F.lit(None).cast("double").alias(c) for c in PUBLISHED_FEATURES if c != "d9"])
+    got = features_before(spark.createDataFrame([(1, D(2022, 1, 1))], "customer_id long, event_date date"), published)
+    assert [(r.features_date, r.d9) for r in got.collect()] == [(D(2000, 1, 31), 1.0)]
+    assert "sequence(" not in got._jdf.queryExecution().optimizedPlan().toString()  # no copy for each month in between
+
+
 def test_new_loans(spark):
     start = D(2022, 1, 10)
 
