@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,9 @@ def refresh_months(batch: DataFrame, clean_path: str, archive: DataFrame, monthl
         archive = old.unionByName(archive.join(old.select("customer_id", "snapshot_date"), ["customer_id", "snapshot_date"], "left_anti"))
     h = history_between(stored, archive.where(wanted), targets[0], targets[-1], cleaned=True)
     rows = (h.where((F.col("_src") == 0) & F.col("snapshot_date").isin(targets))
-            .select(*MONTHLY_COLUMNS))
-    replace_months(rows, monthly_path, targets)
+            .select(*MONTHLY_COLUMNS)).persist(StorageLevel.DISK_ONLY)  # counted by month, then written
+    try:
+        replace_months(rows, monthly_path, targets)
+    finally:
+        rows.unpersist()
     return targets

@@ -8,7 +8,9 @@ import pytest
 
 from arrears.plans import streams as st
 from arrears.plans import streams_sql as sql
+from arrears.sources import replace_months
 from arrears.sources.snapshots import SchemaMismatch
+from arrears.streaming import monthly
 from arrears.streaming.monthly import affected_months
 from oracle import assert_same_rows
 
@@ -84,3 +86,15 @@ def test_late_records_rebuild_only_their_months():
     rebuilt, read = affected_months([late, new])
     assert rebuilt == [late, dt.date(2023, 1, 31), new, dt.date(2024, 7, 31)]
     assert read == [dt.date(2022, 11, 30), late, dt.date(2023, 1, 31), dt.date(2024, 5, 31), new, dt.date(2024, 7, 31)]
+
+
+def test_rebuilt_months_are_computed_once(spark, data_root, scratch, monkeypatch):
+    kept = []
+
+    def replace(rows, path, months):
+        kept.append(rows.storageLevel.useDisk)
+        return replace_months(rows, path, months)
+
+    monkeypatch.setattr(monthly, "replace_months", replace)
+    assert st.stream_monthly_features(spark, f"{data_root}/sf0.001", out=scratch).count() > 0
+    assert kept == [True]
