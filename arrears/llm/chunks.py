@@ -10,21 +10,25 @@ if it is long enough.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.common import id_order, settle, slices, text_of
+from arrears.operators.distribution import unzip_numbers, zip_numbers
 
 #: One random number for each byte value.
 GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 2**32, 256, np.uint32)
 REACH = 32
-#: Marks for repeated digests: 1 MB for each task.
+#: Bits that mark texts to compare: 1 MB for each task.
 MARKS = 2**23
+#: Borders that one task compares at a time, about.
+BUCKET = 500_000
 
 
 def gear(data: np.ndarray) -> np.ndarray:
@@ -52,29 +56,13 @@ def borders(data: np.ndarray, window: int, before: int) -> np.ndarray:
     return at[np.append(True, at[1:] != at[:-1])] + 1
 
 
-def marks_of(digests: DataFrame) -> np.ndarray:
-    """A mark at the low bits of each digest; others may share it."""
+def packed_borders(docs: DataFrame, window: int, before: int, buckets: int) -> DataFrame:
+    """The borders of ``docs`` (``id``, ``row``, ``text``) by the digest of the ``before`` bytes up to each.
 
-    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(MARKS, bool)
-        for frame in frames:
-            found[frame["digest"].to_numpy() & (MARKS - 1)] = True
-        yield pd.DataFrame({"marks": [np.packbits(found).tobytes()]})
-
-    found = np.zeros(MARKS // 8, np.uint8)
-    for part in digests.coalesce(8).mapInPandas(mark, "marks binary").collect():
-        found |= np.frombuffer(part["marks"], np.uint8)
-    return found
-
-
-def border_rows(docs: DataFrame, window: int, before: int, marks: np.ndarray | None = None) -> DataFrame:
-    """``digest`` of the ``before`` bytes up to each border ``at`` in ``docs`` (``id``, ``row``, ``text``).
-
-    With ``marks``, digests without a mark are left out.
+    A row holds the ``n`` borders of one slice of texts whose digests fall in one ``bucket``.
     """
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marked = None if marks is None else np.unpackbits(marks).astype(bool)
         for frame in slices(frames, 4_000_000):
             digests, places = [], []
             for text in frame["text"]:
@@ -84,16 +72,58 @@ def border_rows(docs: DataFrame, window: int, before: int, marks: np.ndarray | N
                 # Text with a short period has one digest throughout: its first two borders and the last one tell all.
                 new = np.append(True, own[1:] != own[:-1])[:len(own)]
                 kept = new | np.append(False, new[:-1])[:len(own)] | np.append(new[1:], True)[:len(own)]
-                if marked is not None:
-                    kept &= marked[own & np.uint64(MARKS - 1)]
                 digests.append(own[kept])
                 places.append(at[kept])
-            counts = [len(p) for p in places]
-            yield pd.DataFrame({
-                "digest": np.concatenate(digests).view(np.int64), "id": np.repeat(frame["id"].to_numpy(), counts),
-                "row": np.repeat(frame["row"].to_numpy(), counts), "at": np.concatenate(places)})
+            owner = np.repeat(np.arange(len(frame)), [len(p) for p in places])
+            digest, at = np.concatenate(digests), np.concatenate(places).astype(np.int32)
+            ids, rows = frame["id"].to_numpy()[owner], frame["row"].to_numpy()[owner]
+            bucket = (digest >> np.uint64(32)).astype(np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            found = [(int(bucket[k[0]]), len(k), digest[k].tobytes(), zip_numbers(np.diff(ids[k], prepend=0)),
+                      zip_numbers(np.diff(rows[k], prepend=0)), zip_numbers(at[k]))
+                     for k in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(k)]
+            yield pd.DataFrame(found, columns=["bucket", "n", "digest", "id", "row", "at"])
+
+    return docs.mapInPandas(split, "bucket int, n int, digest binary, id binary, row binary, at binary")
+
+
+def later_copies(packs: pd.DataFrame) -> pd.DataFrame:
+    """The borders of one bucket whose digest an earlier one has, with the ``source`` and ``distance`` of the first."""
+    digest = np.frombuffer(b"".join(packs["digest"]), np.int64)
+    order = np.argsort(digest)
+    same = digest[order][1:] == digest[order][:-1]
+    some = order[np.append(same, False) | np.append(False, same)]
+
+    def column(name: str, kind: type) -> np.ndarray:
+        parts = [unzip_numbers(data, n, kind) for data, n in zip(packs[name], packs["n"])]
+        return np.concatenate([np.cumsum(p) for p in parts] if kind is np.int64 else parts)[some]
+
+    digest, ids, row, at = digest[some], column("id", np.int64), column("row", np.int64), column("at", np.int32)
+    order = np.lexsort((at, row, ids, digest))
+    digest, row, at = digest[order], row[order], at[order]
+    new = np.append(True, digest[1:] != digest[:-1])[:len(digest)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = (row != row[first]) | (at != at[first])
+    return pd.DataFrame({"row": row, "source": row[first], "distance": at - at[first], "at": at})[later]
+
+
+def likely_in(rows: DataFrame) -> Callable[[str], Column]:
+    """A test for columns: true for every ``row`` of ``rows``, and for few others.
+
+    Each row sets one of ``MARKS`` bits, so the table of bits has one size for any input.
+    """
+    bit = F.col("row").bitwiseAND(MARKS - 1)
+    words = rows.groupBy(F.shiftright(bit, 6).cast("int").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(row & 63 AS int)))").alias("bits")).toPandas()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"]
+
+    @F.pandas_udf("boolean")
+    def marked(row: pd.Series) -> pd.Series:
+        own = row.to_numpy()
+        return pd.Series(marks[(own & (MARKS - 1)) >> 6] >> (own & 63) & 1 == 1)
 
-    return docs.mapInPandas(split, "digest long, id long, row long, at int")
+    return marked
 
 
 def shared_spans(text: bytes, source: bytes, places: list[tuple[int, int]], least: int) -> list[dict]:
@@ -137,27 +167,33 @@ def drop_repeats(docs: DataFrame, average: int = 16, least: int = 96) -> DataFra
     if least - window < REACH:
         raise ValueError("least must be 32 bytes more than twice the average chunk")
     docs = docs.drop("n_bytes", "n_removed", "n_spans").withColumn("_row", F.xxhash64("doc_id", "text"))
+    if docs.select("_row", id_order("doc_id").alias("id")).distinct().groupBy("id").count().where("count > 1").isEmpty():
+        docs = docs.withColumn("_row", id_order("doc_id"))  # ids pack better than digests
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select(id_order("doc_id").alias("id"), F.col("_row").alias("row"), text_of().alias("text"))
-    # Most digests occur once. Marks keep them out of the shuffles below.
-    often = border_rows(rows, window, least - window).groupBy("digest").count().where("count > 1")
-    found = settle(border_rows(rows, window, least - window, marks_of(often)))
-    # Kept in shared storage, so that the join below deals both sides by digest and can split a frequent one.
-    repeated = settle(found.groupBy("digest").agg(F.min(F.struct("id", "row", "at")).alias("first"),
-                                                  F.count("*").alias("n")).where("n > 1").drop("n"))
-    later = found.join(repeated, "digest").where(F.struct("id", "row", "at") > F.col("first"))
-    pairs = settle(later.groupBy("row", F.col("first.row").alias("source")).agg(
-        F.collect_set(F.struct((F.col("at") - F.col("first.at")).alias("distance"), "at")).alias("places")))
-    texts = rows.select("row", "text").dropDuplicates(["row"])
-
-    @F.pandas_udf("array<struct<start:int,stop:int>>")
-    def shared(own: pd.Series, sources: pd.Series, distances: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([shared_spans(a.encode(), b.encode(), list(zip(d.tolist(), p.tolist())), least)
-                          for a, b, d, p in zip(own, sources, distances, places)], dtype=object)
+    # All copies of a digest meet in one bucket, which knows the first of them: digests move once and need no join.
+    later = packed_borders(rows, window, least - window, 1 + size // (BUCKET * average)).groupBy("bucket").applyInPandas(
+        later_copies, "row long, source long, distance int, at int")
+    pairs = settle(later.groupBy("row", "source").agg(F.collect_set(F.struct("distance", "at")).alias("places")))
+    # Only texts that share something move to be compared.
+    compared = likely_in(pairs.select(F.explode(F.array("row", "source")).alias("row")))
+    texts = rows.select("row", "text").where(compared("row")).dropDuplicates(["row"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+        for batch in batches:
+            # Texts are taken out one by one, since a batch can hold thousands of long ones.
+            spans = [shared_spans(own.as_py().encode(), source.as_py().encode(), list(zip(d.as_py(), at.as_py())), least)
+                     for own, source, d, at in zip(*batch.columns[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["row", "spans"])
 
     both = pairs.join(texts, "row").join(texts.select(F.col("row").alias("source"), F.col("text").alias("first")), "source")
-    spans = (both.select("row", shared("text", "first", "places.distance", "places.at").alias("spans"))
+    spans = (both.select("row", "text", "first", "places.distance", "places.at")
+             .mapInArrow(compare, "row long, spans array<struct<start:int,stop:int>>")
              .groupBy(F.col("row").alias("_row")).agg(F.flatten(F.collect_list("spans")).alias("_spans")))
-    return cut_spans(docs.join(spans, "_row", "left").drop("_row"))
+    changed = likely_in(pairs.select("row"))
+    whole = docs.where(~changed("_row")).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType))
+    return cut_spans(docs.where(changed("_row")).join(spans, "_row", "left").unionByName(whole).drop("_row"))
 
 
 def cut_spans(docs: DataFrame, least: int = 1) -> DataFrame:

@@ -190,13 +190,13 @@ def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
         "as_of_date", "feature", "customers", "added", "changed")
 
 
-def _zip(numbers: np.ndarray) -> bytes:
+def zip_numbers(numbers: np.ndarray) -> bytes:
     """``numbers`` compressed, with the first bytes of all of them together, then the second ones and so on."""
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unzip(data: bytes, count: int, kind: type) -> np.ndarray:
+def unzip_numbers(data: bytes, count: int, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8).reshape(size, count)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
@@ -219,8 +219,8 @@ def packed_values(values: DataFrame, borders: np.ndarray) -> DataFrame:
                 edges = [0, *np.searchsorted(own, borders[f]).tolist(), len(own)]
                 for part, (start, stop) in enumerate(zip(edges, edges[1:])):
                     if part == 0 or start < stop:
-                        out.append((name, f, part, stop - start, _zip(own[start:stop]), _zip(n[start:stop].astype(np.uint16)),
-                                    len(column), bool(own[0] == -np.inf), None if part else _zip(places.astype(np.uint16))))
+                        out.append((name, f, part, stop - start, zip_numbers(own[start:stop]), zip_numbers(n[start:stop].astype(np.uint16)),
+                                    len(column), bool(own[0] == -np.inf), None if part else zip_numbers(places.astype(np.uint16))))
             yield pd.DataFrame(out, columns=["pack", "f", "part", "distinct", "value", "n", "size", "missing", "places"])
 
     return values.mapInPandas(pack, "pack long, f int, part int, distinct int, value binary, n binary, size int, "
@@ -229,13 +229,13 @@ def packed_values(values: DataFrame, borders: np.ndarray) -> DataFrame:
 
 def ranks_in_part(group: pd.DataFrame) -> pd.DataFrame:
     """Twice the mean rank, within its range, of each distinct value of each pack; ``total`` is the size of the range."""
-    values = [_unzip(v, d, np.float64) for v, d in zip(group["value"], group["distinct"])]
-    counts = np.concatenate([_unzip(n, d, np.uint16) for n, d in zip(group["n"], group["distinct"])])
+    values = [unzip_numbers(v, d, np.float64) for v, d in zip(group["value"], group["distinct"])]
+    counts = np.concatenate([unzip_numbers(n, d, np.uint16) for n, d in zip(group["n"], group["distinct"])])
     _, at = np.unique(np.concatenate(values), return_inverse=True)
     n = np.bincount(at, counts).astype(np.int64)
     ranks = np.split((2 * np.cumsum(n) - n + 1)[at], np.cumsum(group["distinct"].to_numpy())[:-1])
     # Neighbours in a pack have close ranks, so their differences are small numbers.
-    return group[["pack", "f", "part", "distinct"]].assign(ranks=[_zip(np.diff(r, prepend=0)) for r in ranks], total=int(n.sum()))
+    return group[["pack", "f", "part", "distinct"]].assign(ranks=[zip_numbers(np.diff(r, prepend=0)) for r in ranks], total=int(n.sum()))
 
 
 def feature_redundancy(rows: DataFrame, keep: Keep) -> DataFrame:
@@ -268,11 +268,11 @@ def feature_redundancy(rows: DataFrame, keep: Keep) -> DataFrame:
         def multiply(own: pd.DataFrame, ranked: pd.DataFrame) -> pd.DataFrame:
             found: dict[int, list[np.ndarray]] = {}
             for r in ranked.sort_values(["f", "part"]).itertuples():
-                found.setdefault(r.f, []).append(np.cumsum(_unzip(r.ranks, r.distinct, np.int64)) / 2 + below[r.f, r.part])
+                found.setdefault(r.f, []).append(np.cumsum(unzip_numbers(r.ranks, r.distinct, np.int64)) / 2 + below[r.f, r.part])
             centred = np.zeros((int(own["size"].iloc[0]), len(names)))
             known = np.ones_like(centred)
             for r in own.itertuples():
-                places = _unzip(r.places, r.size, np.uint16)
+                places = unzip_numbers(r.places, r.size, np.uint16)
                 # Ranks around their mean, as shares of all rows, so that large tables lose no digits.
                 centred[:, r.f] = ((np.concatenate(found[r.f]) - (total + 1) / 2) / total)[places]
                 if r.missing:

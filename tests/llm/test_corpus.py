@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -216,3 +217,15 @@ def test_unlabelled_documents_stay(spark):
     texts = ["plain words", "12 !", None, "", "1 é", "語"]
     table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, table, "").collect()) == [0, 4, 5]
+
+
+def test_borders_take_little_room(spark):
+    """Every border moves to be compared, so it takes little more than its digest of 8 bytes, and equal ones meet."""
+    rng = random.Random(3)
+    docs = [(k, k, "".join(rng.choices("abcdefgh ", k=4000))) for k in range(60)] + [(60, 60, "x" * 50)]
+    docs.append((61, 61, docs[7][2][:500]))
+    packs = chunks.packed_borders(spark.createDataFrame(docs, "id long, row long, text string").coalesce(1), 31, 65, 3).toPandas()
+    size = sum(packs[c].str.len().sum() for c in ("digest", "id", "row", "at"))
+    assert packs["n"].sum() > 10_000 and size < 12 * packs["n"].sum()
+    found = pd.concat([chunks.later_copies(own) for _, own in packs.groupby("bucket")])
+    assert len(found) > 10 and set(zip(found["row"], found["source"], found["distance"])) == {(61, 7, 0)}
