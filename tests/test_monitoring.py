@@ -1,6 +1,7 @@
 """Screening, drift and restatements of the published features against plain versions on small tables."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -145,3 +146,11 @@ def test_redundancy_ranks_ranges_of_values_without_a_row_for_each_value(spark, m
     both = known.T @ known
     for (a, b), r in got.items():
         assert r.both_present == both.loc[a, b] and r.correlation == pytest.approx(expected.loc[a, b], abs=1e-9)
+
+
+def test_restatements_move_no_row_for_each_date(spark, data):
+    """Rows are multiplied by as-of date and widened where their customer lies, so none of these copies is shuffled."""
+    plan = mn.restated_features(spark, data)._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any("customer_id" in keys for keys in moved)
+    assert not [keys for keys in moved if "customer_id" in keys and "as_of_date" in keys]
