@@ -98,3 +98,14 @@ def test_rebuilt_months_are_computed_once(spark, data_root, scratch, monkeypatch
     monkeypatch.setattr(monthly, "replace_months", replace)
     assert st.stream_monthly_features(spark, f"{data_root}/sf0.001", out=scratch).count() > 0
     assert kept == [True]
+
+
+def test_repeats_are_sought_after_the_shuffle_only(spark):
+    """Nearly all record ids differ, so grouping them where they are read would only fill memory."""
+    from arrears.sources.store import once_per_key
+
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None)], "record_id long, v string")
+    once = once_per_key(rows, "record_id")
+    assert sorted(r.record_id for r in once.collect()) == [1, 2, 3]
+    plan = once_per_key(rows, "record_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan.partition("Exchange")[0] and "Aggregate" not in plan.partition("Exchange")[2]
