@@ -99,14 +99,15 @@ def records_per_customer_topk(clean: DataFrame, k: int = 10) -> DataFrame:
                       (F.col("records") / total).cast("double").alias("share"))
 
 
-def late_row_recompute(clean: DataFrame, late_days: int = 7, reach: int = 12) -> DataFrame:
+def late_row_recompute(valid: DataFrame, late_days: int = 7, reach: int = 12) -> DataFrame:
     """(customer, as-of date) pairs whose features late records changed.
 
     A late record of month m feeds as-of dates m to m + ``reach`` (up to the
-    latest clean month). Late records are counted per customer and month
+    latest month of ``valid``). ``valid`` may repeat records: only the few late
+    ones are searched for repeats. They are counted per customer and month
     before fanning out, so the fan-out is over a pre-aggregated table."""
-    latest = clean.select(F.max("snapshot_date")).scalar()
-    per_month = (clean.where(loaded_later_than("snapshot_date", late_days))
+    latest = valid.select(F.max("snapshot_date")).scalar()
+    per_month = (valid.where(loaded_later_than("snapshot_date", late_days)).dropDuplicates(["record_id"])
                  .groupBy("customer_id", "snapshot_date").agg(F.count(F.lit(1)).alias("n")))
     fanned = (per_month.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(int(reach)))))
               .withColumn("as_of_date", shift("snapshot_date", F.col("_k")))

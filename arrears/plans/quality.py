@@ -63,7 +63,7 @@ def late_rows(spark, data_dir, late_days: int = dft.LATE_DAYS):
 def late_row_recompute(spark, data_dir, late_days: int = dft.LATE_DAYS, out: str | None = None):
     """Customer and as-of date pairs that late records change; their dates are
     published anew."""
-    pairs = qa.late_row_recompute(clean_records(dft.loans(spark, data_dir)), late_days)
+    pairs = qa.late_row_recompute(dft.loans(spark, data_dir).where(valid_record()), late_days)
     dates = [r[0] for r in pairs.select(pairs.columns[1]).distinct().collect()]
     publish_dates(spark, data_dir, dates, out)
     return pairs

@@ -1,9 +1,12 @@
 """Monthly features on a hand-worked month and edge cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrears.operators import monthly as mo
 from arrears.operators.history import merge_history
+from arrears.plans.features import gathered_between
+from arrears.sources import store
 from helpers import D, history_rows, loans
 
 AS_OF = D(2023, 6, 30)
@@ -126,3 +129,10 @@ def test_computed_row_replaces_archived_and_reads_archive_for_ratio(spark):
     assert len(h) == 2
     jan = [r for r in h if r.snapshot_date == D(2024, 1, 31)][0]
     assert float(jan.d1_d4) == 100 and jan.d149 == pytest.approx(0.5) and jan.d150 == pytest.approx(2.0)
+
+
+def test_records_are_reduced_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 50)
+    raw = loans(spark, [{"customer_id": i, "snapshot_date": D(2020, 1, 31)} for i in range(1000)])
+    parts = gathered_between(raw, None, None).select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    assert len(parts) > 15 and max(r["count"] for r in parts) < 120
