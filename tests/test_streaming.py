@@ -5,13 +5,15 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from arrears.plans import streams as st
 from arrears.plans import streams_sql as sql
-from arrears.sources import replace_months
+from arrears.sources import replace_months, store
 from arrears.sources.snapshots import SchemaMismatch
 from arrears.streaming import monthly
 from arrears.streaming.monthly import affected_months
+from helpers import D, loans
 from oracle import assert_same_rows
 
 
@@ -109,3 +111,11 @@ def test_repeats_are_sought_after_the_shuffle_only(spark):
     assert sorted(r.record_id for r in once.collect()) == [1, 2, 3]
     plan = once_per_key(rows, "record_id")._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan.partition("Exchange")[0] and "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_a_large_month_is_stored_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 100)
+    rows = loans(spark, [{"record_id": i % 1000, "customer_id": 1, "snapshot_date": D(2020, 1, 31)} for i in range(1500)])
+    store.append_new_records(rows, f"{scratch}/records")
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/records").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) > 3
